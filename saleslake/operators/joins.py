@@ -1,0 +1,27 @@
+"""Join helpers that broadcast a side only after checking its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup side, in rows, that is shipped whole to every task.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; stops counting past the limit."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def lookup_join(facts: DataFrame, lookup: DataFrame, on, how: str = "left",
+                max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join a (possibly huge, skewed) fact table to a lookup table.
+
+    A lookup side of proven small size is broadcast, so the facts are never
+    shuffled and a hot key costs nothing extra. A larger lookup side falls
+    back to a shuffled join, where adaptive execution splits skewed keys.
+    """
+    if fits_broadcast(lookup, max_rows):
+        lookup = F.broadcast(lookup)
+    return facts.join(lookup, on, how)
