@@ -60,7 +60,7 @@ def expand_spans(spans: DataFrame, id_col: str = "span_id", start_col: str = "st
     days = spans.select(F.col(id_col), F.col(start_fmt).alias("_fmt"),
                         F.posexplode(day_list(start, end)).alias("day_no", "day_ts"))
     return days.select(id_col, F.col("day_no").cast("int").alias("day_no"), "day_ts",
-                       F.date_format("day_ts", F.col("_fmt")).alias("day"))
+                       F.expr("date_format(day_ts, _fmt)").alias("day"))
 
 
 def unparsable_spans(spans: DataFrame, id_col: str = "span_id", start_col: str = "start_date",
