@@ -81,11 +81,11 @@ RETURN CASE
   WHEN length(date_text) >= 6
    AND substring(date_text, 1, 4) RLIKE '^[+-]?[0-9]+$'
    AND substring(date_text, 5, 2) RLIKE '^[+-]?[0-9]+$'
-   AND CAST(substring(date_text, 1, 4) AS INT) BETWEEN 1 AND 9999
-   AND CAST(substring(date_text, 1, 4) AS INT) * 12
-       + CAST(CAST(substring(date_text, 5, 2) AS INT) / 3.1D AS INT) * 3 BETWEEN 12 AND 119999
-  THEN date_format(add_months(make_date(CAST(substring(date_text, 1, 4) AS INT), 1, 1),
-                              CAST(CAST(substring(date_text, 5, 2) AS INT) / 3.1D AS INT) * 3),
+   AND try_cast(substring(date_text, 1, 4) AS INT) BETWEEN 1 AND 9999
+   AND try_cast(substring(date_text, 1, 4) AS INT) * 12
+       + CAST(try_cast(substring(date_text, 5, 2) AS INT) / 3.1D AS INT) * 3 BETWEEN 12 AND 119999
+  THEN date_format(add_months(make_date(try_cast(substring(date_text, 1, 4) AS INT), 1, 1),
+                              CAST(try_cast(substring(date_text, 5, 2) AS INT) / 3.1D AS INT) * 3),
                    'yyyyMMdd')
 END
 """
