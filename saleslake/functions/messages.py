@@ -58,6 +58,19 @@ def with_parsed_members(df: DataFrame, value_col: str = "value", out: str = "mem
     return df.select("*", F.inline(F.array(F.struct(parse_object(F.col(value_col)).alias(out)))))
 
 
+def with_member_texts(df: DataFrame, fields: Iterable[str], members_col: str = "members",
+                      value_col: str = "value") -> DataFrame:
+    """Add one text column per member name, each computed once per row.
+
+    Like :func:`with_parsed_members`, the texts come out of a one-row
+    generator, so predicates on them are not rewritten into copies of the
+    extraction.
+    """
+    names = list(fields)
+    texts = texts_for(F.col(members_col), F.col(value_col), names)
+    return df.select("*", F.inline(F.array(F.struct(*[texts[n].alias(n) for n in names]))))
+
+
 def member_present(members: Column, name: str) -> Column:
     """True when the object has a member ``name`` (its value may be JSON null)."""
     return F.coalesce(F.map_contains_key(members, F.lit(name)), F.lit(False))

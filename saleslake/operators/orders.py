@@ -26,6 +26,7 @@ from saleslake.functions import messages as M
 from saleslake.functions import values as V
 from saleslake.functions.dates import quarter_begin
 from saleslake.operators.joins import lookup_join
+from saleslake.sources.tables import spread
 
 POSITION = ("topic", "partition", "offset")
 REASONS = ("bad_json", "missing_key", "bad_value", "bad_amount", "below_min", "bad_time")
@@ -36,11 +37,14 @@ CITY_NAME_QUALIFIER = "city_nm"
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per record position; rows equal in (topic, partition, offset) are copies.
 
-    Apply it to the narrowest projection a job needs: the shuffle then moves
-    only those columns, and map-side partial aggregation drops copies that
-    share an input split before anything is sent.
+    Every column must be derived from the record alone (copies then agree
+    on all of them), so whole-row distinct is the same as distinct
+    positions and runs as a hash aggregate. Apply it to the narrowest
+    projection a job needs: the shuffle then moves only those columns, and
+    map-side partial aggregation drops copies that share an input split
+    before anything is sent.
     """
-    return df.dropDuplicates(list(POSITION))
+    return df.distinct()
 
 
 def parse_orders(log: DataFrame, min_amount: float = V.MIN_PAY_AMOUNT,
@@ -52,16 +56,12 @@ def parse_orders(log: DataFrame, min_amount: float = V.MIN_PAY_AMOUNT,
     ``amount`` (pay_amount rounded half up to DECIMAL(18,2)), ``event_ms``
     and ``event_ts`` (from the time member, UTC).
     """
-    base = log.select(*POSITION, "key", "value", "timestamp")
+    base = spread(log.select(*POSITION, "key", "value", "timestamp"))
     parsed = M.with_parsed_members(base, "value", "members")
-    members, raw = F.col("members"), F.col("value")
-    texts = M.texts_for(members, raw, M.ORDER_FIELDS)
-    decoded = parsed.select(*POSITION, "key", "value", "timestamp", "members",
-                            *[texts[name].alias(name) for name in M.ORDER_FIELDS])
-    cols = {name: F.col(name) for name in M.ORDER_FIELDS}
-    extra = [n for n in required if n not in cols]
-    for name in extra:
-        cols[name] = M.member_text(members, raw, name)
+    members = F.col("members")
+    extra = [n for n in required if n not in M.ORDER_FIELDS]
+    decoded = M.with_member_texts(parsed, [*M.ORDER_FIELDS, *extra])
+    cols = {name: F.col(name) for name in [*M.ORDER_FIELDS, *extra]}
     amount_text, time_text = F.col("pay_amount"), F.col("time")
     event_ms = V.epoch_millis(time_text)
     reason = (F.when(members.isNull(), F.lit("bad_json"))
@@ -70,7 +70,7 @@ def parse_orders(log: DataFrame, min_amount: float = V.MIN_PAY_AMOUNT,
               .when(~V.is_decimal_text(amount_text), F.lit("bad_amount"))
               .when(~V.at_least(amount_text, min_amount), F.lit("below_min"))
               .when(event_ms.isNull(), F.lit("bad_time")))
-    return decoded.select("*", reason.alias("reject_reason"),
+    return decoded.drop(*extra).select("*", reason.alias("reject_reason"),
                           V.money(amount_text).alias("amount"),
                           event_ms.alias("event_ms"),
                           V.millis_to_ts(event_ms).alias("event_ts"))
@@ -89,28 +89,29 @@ def clean_orders(log: DataFrame) -> DataFrame:
 
 
 def is_json_object(log: DataFrame) -> DataFrame:
-    parsed = M.with_parsed_members(log.select(*POSITION, "value"), "value", "members")
+    parsed = M.with_parsed_members(spread(log.select(*POSITION, "value")), "value", "members")
     return distinct_records(parsed.select(*POSITION, F.col("members").isNotNull().alias("is_object")))
 
 
 def has_required_keys(log: DataFrame, fields: Sequence[str] = M.REQUIRED_FIELDS) -> DataFrame:
-    parsed = M.with_parsed_members(log.select(*POSITION, "value"), "value", "members")
+    parsed = M.with_parsed_members(spread(log.select(*POSITION, "value")), "value", "members")
     return distinct_records(parsed.select(
         *POSITION, M.has_keys(F.col("members"), list(fields)).alias("has_keys")))
 
 
 def has_required_values(log: DataFrame, fields: Sequence[str] = M.REQUIRED_FIELDS) -> DataFrame:
-    parsed = M.with_parsed_members(log.select(*POSITION, "value"), "value", "members")
-    texts = M.texts_for(F.col("members"), F.col("value"), fields)
-    return distinct_records(parsed.select(
+    parsed = M.with_parsed_members(spread(log.select(*POSITION, "value")), "value", "members")
+    named = M.with_member_texts(parsed, list(dict.fromkeys(fields)))
+    texts = {name: F.col(name) for name in fields}
+    return distinct_records(named.select(
         *POSITION, M.has_values(texts, F.col("members"), list(fields)).alias("has_values")))
 
 
 def meets_min_amount(log: DataFrame, min_amount: float = V.MIN_PAY_AMOUNT) -> DataFrame:
     """pay_amount text and whether it is a finite number of at least ``min_amount``; objects only."""
-    parsed = M.with_parsed_members(log.select(*POSITION, "value"), "value", "members")
-    amount = M.member_text(F.col("members"), F.col("value"), "pay_amount")
-    rows = parsed.where(F.col("members").isNotNull()).select(*POSITION, amount.alias("pay_amount"))
+    parsed = M.with_parsed_members(spread(log.select(*POSITION, "value")), "value", "members")
+    named = M.with_member_texts(parsed.where(F.col("members").isNotNull()), ["pay_amount"])
+    rows = named.select(*POSITION, "pay_amount")
     return distinct_records(rows.select(
         *POSITION, "pay_amount", V.at_least(F.col("pay_amount"), min_amount).alias("meets_min")))
 
@@ -274,9 +275,9 @@ def reject_summary(log: DataFrame) -> DataFrame:
 
 def duplicate_orders(log: DataFrame) -> DataFrame:
     """Order ids found in two or more distinct records, with arrival span and sameness."""
-    parsed = M.with_parsed_members(log.select(*POSITION, "value", "timestamp"), "value", "members")
-    ids = parsed.where(F.col("members").isNotNull()).select(
-        *POSITION, "value", "timestamp", M.member_text(F.col("members"), F.col("value"), "id").alias("id"))
+    parsed = M.with_parsed_members(spread(log.select(*POSITION, "value", "timestamp")), "value", "members")
+    ids = M.with_member_texts(parsed.where(F.col("members").isNotNull()), ["id"]).select(
+        *POSITION, "value", "timestamp", "id")
     rows = distinct_records(ids.where(F.col("id").isNotNull()))
     grouped = rows.groupBy("id").agg(
         F.count(F.lit(1)).alias("records"), F.min("timestamp").alias("first_arrival"),

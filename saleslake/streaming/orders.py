@@ -31,12 +31,22 @@ SALES_FAMILY, SALES_QUALIFIER = "cf", "sumAmount"
 
 
 def log_stream(spark: SparkSession, folder: str, staged: bool = False,
-               max_files_per_trigger: int | None = None) -> DataFrame:
-    """The order log as a stream: the table in ``folder``, or a staged replay folder."""
+               max_files_per_trigger: int | None = None, spread_to: int | None = 0) -> DataFrame:
+    """The order log as a stream: the table in ``folder``, or a staged replay folder.
+
+    Recorded logs come in few large files, each read by one task; with
+    ``spread_to`` (default: the session's parallelism; None to disable)
+    every micro-batch is spread over that many tasks before the JSON work.
+    A Kafka source gets the same effect from its ``minPartitions`` option.
+    """
     S.prepare(spark)
     if staged:
-        return read_stream_folder(spark, folder, LOG_SCHEMA, "*.parquet", max_files_per_trigger)
-    return read_stream_table(spark, folder, "order_log", LOG_SCHEMA, max_files_per_trigger)
+        stream = read_stream_folder(spark, folder, LOG_SCHEMA, "*.parquet", max_files_per_trigger)
+    else:
+        stream = read_stream_table(spark, folder, "order_log", LOG_SCHEMA, max_files_per_trigger)
+    if spread_to is None:
+        return stream
+    return stream.repartition(spread_to or spark.sparkContext.defaultParallelism)
 
 
 def stage_log(spark: SparkSession, folder: str, files: int, target: str | None = None) -> str:
