@@ -62,3 +62,33 @@ def enrich_with_refreshed_cities(spark: SparkSession, folder: str) -> DataFrame:
         *O.POSITION, "id", "city_code", "city_name"))
     enriched = O.enrich_city(rows, O.latest_city_names(refreshed))
     return enriched.select(*O.POSITION, "id", "city_code", "city_name", "dim_hit")
+
+
+# Reference SQL over the same tables (views named after them), in DuckDB's dialect.
+CURRENT_CELLS_SQL = """
+SELECT row_key, family, qualifier, arg_max(value, version) AS value, max(version) AS version
+FROM city_cells GROUP BY row_key, family, qualifier
+"""
+
+SCANNED_CELLS_SQL = """
+SELECT row_number() OVER (ORDER BY row_key, family, qualifier) AS pos, row_key, family, qualifier, value, version
+FROM (""" + CURRENT_CELLS_SQL + """)
+"""
+
+WRITTEN_KEY_CELLS_SQL = """
+SELECT * FROM (""" + CURRENT_CELLS_SQL + """) WHERE row_key IN (SELECT row_key FROM city_puts)
+"""
+
+NEWEST_VERSIONS_SQL = """
+SELECT row_key, family, qualifier, CAST(1 AS INTEGER) AS rank, max(version) AS version,
+       arg_max(value, version) AS value
+FROM city_cells GROUP BY row_key, family, qualifier
+"""
+
+UPSERTED_CELLS_SQL = """
+SELECT row_key, family, qualifier, value, version
+FROM (SELECT row_key, family, qualifier, value, version, 0 AS src FROM city_cells
+      UNION ALL SELECT row_key, family, qualifier, value, version, 1 AS src FROM city_puts)
+QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier
+                           ORDER BY version DESC, src DESC, value DESC) = 1
+"""

@@ -48,3 +48,16 @@ def span_quarters_sql(spark: SparkSession, folder: str) -> DataFrame:
     _spans(spark, folder).createOrReplaceTempView("date_spans")
     D.register_sql_functions(spark)
     return spark.sql(SPAN_QUARTERS_SQL)
+
+
+# Reference SQL over the same tables (views named after them), in DuckDB's dialect.
+QUARTER_STARTS_SQL = """
+SELECT span_id, start_date AS input,
+       CASE WHEN length(start_date) >= 6
+             AND regexp_full_match(substr(start_date, 1, 4), '[+-]?[0-9]+')
+             AND regexp_full_match(substr(start_date, 5, 2), '[+-]?[0-9]+')
+            THEN strftime(make_date(CAST(substr(start_date, 1, 4) AS INTEGER), 1, 1)
+                          + to_months(CAST(trunc(CAST(substr(start_date, 5, 2) AS INTEGER) / 3.1) AS INTEGER) * 3),
+                          '%Y%m%d') END AS quarter_begin
+FROM date_spans
+"""

@@ -60,3 +60,38 @@ def graph_demo(spark: SparkSession, folder: str, show_rows: int = 20) -> DataFra
         print("triplets")
         lines.select("text").show(show_rows, truncate=False)
     return lines
+
+
+# Reference SQL over the same tables (views named after them), in DuckDB's dialect.
+EDGE_LIST_SQL = "SELECT src, dst, label FROM graph_edges"
+
+DEGREES_SQL = """
+SELECT id, count(*) AS degree
+FROM (SELECT src AS id FROM graph_edges UNION ALL SELECT dst AS id FROM graph_edges) GROUP BY id
+"""
+
+OUT_DEGREES_SQL = "SELECT src AS id, count(*) AS out_degree FROM graph_edges GROUP BY src"
+
+IN_DEGREES_SQL = "SELECT dst AS id, count(*) AS in_degree FROM graph_edges GROUP BY dst"
+
+BUILT_VERTICES_SQL = """
+WITH chosen AS (SELECT id, name, role FROM graph_vertices
+                QUALIFY row_number() OVER (PARTITION BY id ORDER BY name ASC NULLS FIRST, role ASC NULLS FIRST) = 1),
+     ends AS (SELECT src AS id FROM graph_edges UNION SELECT dst AS id FROM graph_edges)
+SELECT id, name, role, false AS is_default FROM chosen
+UNION ALL
+SELECT id, 'Unknown' AS name, 'Missing' AS role, true AS is_default FROM ends
+WHERE id NOT IN (SELECT id FROM chosen)
+"""
+
+TRIPLET_LINES_SQL = """
+WITH chosen AS (SELECT id, name, role FROM graph_vertices
+                QUALIFY row_number() OVER (PARTITION BY id ORDER BY name ASC NULLS FIRST, role ASC NULLS FIRST) = 1),
+     ends AS (SELECT src AS id FROM graph_edges UNION SELECT dst AS id FROM graph_edges),
+     built AS (SELECT id, name, role FROM chosen
+               UNION ALL SELECT id, 'Unknown', 'Missing' FROM ends WHERE id NOT IN (SELECT id FROM chosen))
+SELECT e.src, e.dst, e.label, s.name AS src_name, s.role AS src_role, d.name AS dst_name, d.role AS dst_role,
+       coalesce(s.name, 'null') || ' (' || coalesce(s.role, 'null') || ') -- ' || coalesce(e.label, 'null')
+         || ' --> ' || coalesce(d.name, 'null') || ' (' || coalesce(d.role, 'null') || ')' AS text
+FROM graph_edges e JOIN built s ON e.src = s.id JOIN built d ON e.dst = d.id
+"""

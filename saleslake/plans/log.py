@@ -62,3 +62,52 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
 def sliding_arrival_window(spark: SparkSession, folder: str, length_ms: int = 180_000,
                            slide_ms: int = 60_000) -> DataFrame:
     return L.sliding_arrival_window(_read(spark, folder, "order_log"), length_ms, slide_ms)
+
+
+# Reference SQL over the same tables (views named after them), in DuckDB's dialect.
+OFFSET_RANGES_SQL = """
+SELECT topic, partition, min("offset") AS from_offset, max("offset") + 1 AS until_offset,
+       count(DISTINCT "offset") AS records
+FROM order_log GROUP BY topic, partition
+"""
+
+READ_PARTITIONS_SQL = """
+SELECT DISTINCT partition, "offset", key, value FROM order_log
+"""
+
+CONSOLE_LINES_SQL = """
+SELECT DISTINCT partition, "offset", CAST("offset" AS VARCHAR) || ':' || coalesce(value, 'null') AS line
+FROM order_log
+"""
+
+SAVED_OFFSETS_SQL = """
+SELECT prt, max("offset") AS "offset" FROM offset_ledger
+WHERE topic = 'orders_raw' AND groupid = 'sales_live' GROUP BY prt
+"""
+
+UPDATED_LEDGER_SQL = """
+WITH current AS (SELECT topic, groupid, prt, max("offset") AS "offset" FROM offset_ledger GROUP BY ALL),
+     consumed AS (SELECT topic, 'order_clean' AS groupid, partition AS prt, max("offset") + 1 AS "offset"
+                  FROM order_log GROUP BY topic, partition)
+SELECT topic, groupid, prt, "offset" FROM consumed
+UNION ALL
+SELECT c.topic, c.groupid, c.prt, c."offset" FROM current c
+WHERE NOT EXISTS (SELECT 1 FROM consumed n WHERE n.topic = c.topic AND n.groupid = c.groupid AND n.prt = c.prt)
+"""
+
+RESUMED_RECORDS_SQL = """
+WITH saved AS (SELECT prt, max("offset") AS saved FROM offset_ledger
+               WHERE topic = 'orders_raw' AND groupid = 'sales_live' GROUP BY prt)
+SELECT DISTINCT l.topic, l.partition, l."offset", l.key, l.value
+FROM order_log l LEFT JOIN saved s ON l.partition = s.prt
+WHERE l.topic = 'orders_raw' AND (s.saved IS NULL OR l."offset" >= s.saved)
+"""
+
+CONSUMER_LAG_SQL = """
+WITH saved AS (SELECT topic, groupid, prt, max("offset") AS saved_offset FROM offset_ledger GROUP BY ALL),
+     ends AS (SELECT topic, partition AS prt, min("offset") AS start_offset, max("offset") + 1 AS end_offset
+              FROM order_log GROUP BY ALL)
+SELECT s.topic, s.groupid, s.prt, s.saved_offset, e.start_offset, e.end_offset,
+       e.end_offset - s.saved_offset AS lag
+FROM saved s LEFT JOIN ends e ON s.topic = e.topic AND s.prt = e.prt
+"""

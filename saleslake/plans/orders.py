@@ -69,6 +69,19 @@ def enrich_city(spark: SparkSession, folder: str) -> DataFrame:
     return enriched.select(*O.POSITION, "id", "city_code", "city_name", "dim_hit")
 
 
+def write_topic(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Publish enriched accepted orders keyed by id to a message folder; returns what was written."""
+    from pyspark.sql import functions as F
+    from saleslake.functions.messages import ORDER_FIELDS
+    from saleslake.sinks.topic import write_topic_folder
+    enriched = O.enriched_orders(_log(spark, folder), _cells(spark, folder))
+    messages = enriched.select(F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
+                               F.col("id").alias("key"), O.encode_json(ORDER_FIELDS).alias("value"))
+    target = target or S.work_dir(spark, "result_topic")
+    write_topic_folder(messages, target)
+    return spark.read.parquet(target)
+
+
 def city_lookup_misses(spark: SparkSession, folder: str) -> DataFrame:
     return O.city_lookup_misses(_log(spark, folder), _cells(spark, folder))
 
