@@ -40,22 +40,33 @@ _NUMBER_TYPES = "^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"
 _JSON_NUMBER = r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
 
 
+def parse_wrapped(value: Column) -> Column:
+    """VARIANT of the text ``[value, SENTINEL]``; null when that is not JSON."""
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit("," + _SENTINEL_JSON + "]")))
+
+
+def object_of(wrapped: Column) -> Column:
+    """The message object from :func:`parse_wrapped`, or null when it was not exactly one object."""
+    whole = F.try_variant_get(wrapped, "$[2]", "variant").isNull() \
+        & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_SENTINEL))
+    first = F.try_variant_get(wrapped, "$[0]", "variant")
+    is_object = F.try_variant_get(first, "$", "struct<_probe:variant>").isNotNull()
+    return F.when(whole & is_object, first)
+
+
 def parse_object(value: Column) -> Column:
-    """MAP<STRING, VARIANT> of the members when ``value`` is one JSON object, else null."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), value, F.lit("," + _SENTINEL_JSON + "]")))
-    parts = F.try_variant_get(wrapped, "$", "array<variant>")
-    whole = (F.size(parts) == 2) & (F.try_variant_get(parts[1], "$", "string") == F.lit(_SENTINEL))
-    members = F.try_variant_get(parts[0], "$", "map<string,variant>")
-    return F.when(whole, members)
+    """The message as a VARIANT object when ``value`` is one JSON object, else null."""
+    return object_of(parse_wrapped(value))
 
 
 def with_parsed_members(df: DataFrame, value_col: str = "value", out: str = "members") -> DataFrame:
-    """Add column ``out``: the parsed members of ``value_col`` (null when not an object).
+    """Add column ``out``: the message of ``value_col`` as a VARIANT object (null when not an object).
 
-    The parse is computed once per row inside a generator, which keeps
-    later filters from being pushed beneath it.
+    The text is parsed once per row inside a generator, which keeps later
+    filters from being pushed beneath it and copying the parse.
     """
-    return df.select("*", F.inline(F.array(F.struct(parse_object(F.col(value_col)).alias(out)))))
+    wrapped = df.select("*", F.inline(F.array(F.struct(parse_wrapped(F.col(value_col)).alias("_wrapped")))))
+    return wrapped.select(*[F.col(c) for c in df.columns], object_of(F.col("_wrapped")).alias(out))
 
 
 def with_member_texts(df: DataFrame, fields: Iterable[str], members_col: str = "members",
@@ -71,9 +82,15 @@ def with_member_texts(df: DataFrame, fields: Iterable[str], members_col: str = "
     return df.select("*", F.inline(F.array(F.struct(*[texts[n].alias(n) for n in names]))))
 
 
+def _member(members: Column, name: str) -> Column:
+    if "'" in name or "\\" in name:
+        raise ValueError(f"unsupported member name {name!r}")
+    return F.try_variant_get(members, f"$['{name}']", "variant")
+
+
 def member_present(members: Column, name: str) -> Column:
     """True when the object has a member ``name`` (its value may be JSON null)."""
-    return F.coalesce(F.map_contains_key(members, F.lit(name)), F.lit(False))
+    return _member(members, name).isNotNull()
 
 
 def member_text(members: Column, raw: Column, name: str) -> Column:
@@ -81,7 +98,7 @@ def member_text(members: Column, raw: Column, name: str) -> Column:
 
     Nested objects and arrays give their JSON text.
     """
-    member = F.element_at(members, F.lit(name))
+    member = _member(members, name)
     as_text = F.try_variant_get(member, "$", "string")
     key = _json_key_pattern(name)
     literals = F.regexp_extract_all(raw, F.lit(key + r"\s*:\s*" + _JSON_NUMBER), F.lit(1))

@@ -51,7 +51,7 @@ def parse_orders(log: DataFrame, min_amount: float = V.MIN_PAY_AMOUNT,
                  required: Sequence[str] = M.REQUIRED_FIELDS) -> DataFrame:
     """Per log row: position, arrival, raw value, the twelve member texts and validation.
 
-    Added columns: ``members`` (parsed map, null when not an object),
+    Added columns: ``members`` (the parsed VARIANT object, null when not an object),
     one text column per order field, ``reject_reason`` (null when accepted),
     ``amount`` (pay_amount rounded half up to DECIMAL(18,2)), ``event_ms``
     and ``event_ts`` (from the time member, UTC).
