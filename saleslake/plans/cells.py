@@ -51,7 +51,7 @@ def upsert_cells(spark: SparkSession, folder: str, target: str | None = None) ->
     """
     updated = C.upsert_cells(_read(spark, folder, "city_cells"), _read(spark, folder, "city_puts"))
     target = target or S.work_dir(spark, "city_cells")
-    updated.write.mode("overwrite").parquet(target)
+    updated.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 

@@ -45,7 +45,7 @@ def update_offset_ledger(spark: SparkSession, folder: str, groupid: str = "order
     updated = L.update_offset_ledger(_read(spark, folder, "offset_ledger"), _read(spark, folder, "order_log"),
                                      groupid)
     target = target or S.work_dir(spark, "offset_ledger")
-    updated.write.mode("overwrite").parquet(target)
+    updated.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 

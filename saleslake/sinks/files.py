@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 
 def write_text_lines(lines: DataFrame, target: str) -> None:
-    """Replace ``target`` with one text line per row of the single string column."""
-    lines.write.mode("overwrite").text(target)
+    """Write one text line per row of the single string column to the new folder ``target``."""
+    lines.write.mode("errorifexists").text(target)
 
 
 def append_jdbc(rows: DataFrame, url: str, table: str, properties: dict | None = None) -> None:

@@ -47,7 +47,7 @@ def start_committed_reader(stream: DataFrame, target: str, checkpoint: str, echo
             print_lines(batch.select(_console_line().alias("line")))
         commits = batch.groupBy("topic", "partition").agg(
             (F.max("offset") + 1).alias("committed_offset"), F.count(F.lit(1)).alias("records"))
-        commits.write.mode("overwrite").parquet(os.path.join(target, "commits", f"batch_id={batch_id}"))
+        R.write_batch(commits, os.path.join(target, "commits"), batch_id)
         batch.unpersist()
 
     writer = _distinct_stream(stream).writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
@@ -93,8 +93,7 @@ def start_ledger_reader(stream: DataFrame, ledger: DataFrame, target: str, check
             if echo:
                 print_lines(batch.select(_console_line().alias("line")))
             print(f"batch {batch_id}: {count} records")
-        L.next_offsets(batch, groupid).write.mode("overwrite") \
-            .parquet(os.path.join(target, "ledger_updates", f"batch_id={batch_id}"))
+        R.write_batch(L.next_offsets(batch, groupid), os.path.join(target, "ledger_updates"), batch_id)
         batch.unpersist()
 
     writer = selected.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
@@ -135,7 +134,7 @@ def start_arrival_counts(stream: DataFrame, target: str, checkpoint: str, length
         if echo:
             print_lines(batch.select(F.format_string("%s %d", F.col("window_start").cast("string"),
                                                      F.col("records")).alias("line")))
-        batch.write.mode("overwrite").parquet(os.path.join(target, "counts", f"batch_id={batch_id}"))
+        R.write_batch(batch, os.path.join(target, "counts"), batch_id)
         batch.unpersist()
 
     writer = counts.writeStream.outputMode("update").foreachBatch(each_batch) \

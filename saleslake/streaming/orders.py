@@ -97,13 +97,13 @@ def start_clean_orders(stream: DataFrame, cells_folder: str, target: str, checkp
         batch.persist()
         spark = batch.sparkSession
         rejected = batch.where(F.col("reject_reason").isNotNull()).select(*O.POSITION, "reject_reason")
-        rejected.write.mode("overwrite").parquet(os.path.join(target, "quarantine", f"batch_id={batch_id}"))
+        R.write_batch(rejected, os.path.join(target, "quarantine"), batch_id)
         accepted = batch.where(F.col("reject_reason").isNull()).select(
             *O.POSITION, *ORDER_FIELDS, "amount", "event_ts")
         names = O.latest_city_names(read_table(spark, cells_folder, "city_cells"))
         enriched = O.enrich_city(accepted, names)
         published = enriched.select("*", F.col("id").alias("key"), O.encode_json(ORDER_FIELDS).alias("value"))
-        published.write.mode("overwrite").parquet(os.path.join(target, "published", f"batch_id={batch_id}"))
+        R.write_batch(published, os.path.join(target, "published"), batch_id)
         batch.unpersist()
 
     writer = deduped.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
@@ -115,7 +115,7 @@ def clean_order_stream(spark: SparkSession, folder: str, target: str | None = No
     target = target or S.work_dir(spark, "clean_order_stream")
     stream = log_stream(spark, folder)
     R.run_available(lambda: start_clean_orders(stream, folder, target, os.path.join(target, "checkpoint")))
-    published = spark.read.parquet(os.path.join(target, "published"))
+    published = R.read_batches(spark, os.path.join(target, "published"))
     return published.select(*O.POSITION, *ORDER_FIELDS, "amount", "event_ts")
 
 
@@ -147,17 +147,16 @@ def start_live_sales(stream: DataFrame, target: str, checkpoint: str, available_
             return
         facts = batch.select(F.col("w.start").alias("hour"), "city_code", *O.POSITION, "amount",
                              F.date_format(F.col("w.start"), "yyyyMMdd").alias("day"))
-        facts.repartition("day").write.mode("overwrite").partitionBy("day") \
-            .parquet(os.path.join(facts_dir, f"batch_id={batch_id}"))
+        R.write_batch(facts.repartition("day"), facts_dir, batch_id, partition_by=["day"])
         touched = facts.select("hour", "city_code").distinct()
-        stored = spark.read.parquet(facts_dir)
+        stored = R.read_batches(spark, facts_dir)
         relevant = lookup_join(stored, touched, ["hour", "city_code"], "left_semi")
         totals = O.distinct_records(relevant).groupBy("hour", "city_code").agg(F.sum("amount").alias("s"))
         cells = totals.select(O.hour_key(F.col("hour"), F.col("city_code")).alias("row_key"),
                               F.lit(SALES_FAMILY).alias("family"), F.lit(SALES_QUALIFIER).alias("qualifier"),
                               F.col("s").cast("decimal(18,2)").cast("string").alias("value"),
                               F.lit(batch_id).cast("bigint").alias("version"))
-        cells.write.mode("overwrite").parquet(os.path.join(cells_dir, f"batch_id={batch_id}"))
+        R.write_batch(cells, cells_dir, batch_id)
         batch.unpersist()
 
     writer = keyed.writeStream.outputMode("update").foreachBatch(each_batch) \

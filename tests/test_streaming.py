@@ -103,7 +103,7 @@ def test_event_windows_across_batches_equal_batch_rule(spark, small):
     replay = R.stage_replay(lines, os.path.join(target, "replay"), "arrival_ts", 5)
     stream = read_stream_folder(spark, replay, EVENT_LINE_SCHEMA, max_files_per_trigger=1)
     R.run_available(lambda: SE.start_event_window_sums(stream, target, os.path.join(target, "checkpoint")))
-    partials = spark.read.parquet(os.path.join(target, "partials"))
+    partials = R.read_batches(spark, os.path.join(target, "partials"))
     assert partials.select("batch_id").distinct().count() == 5
     merged = partials.groupBy("name", "window_start").agg(F.max("max_ms").alias("max_ms"),
                                                          F.sum("sum_value").alias("sum_value"))
