@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.operators.joins import lookup_join
+from saleslake.session import work_root
 
 DEFAULT_NAME, DEFAULT_ROLE = "Unknown", "Missing"
 
@@ -39,7 +40,10 @@ def triplets(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     Hub vertices receive a large share of edges; the vertex side is broadcast
     when its size allows, otherwise adaptive execution splits the hot keys.
     """
-    built = build_vertices(vertices, edges)
+    spark = vertices.sparkSession
+    work_root(spark)
+    # Both endpoint joins and their size checks read the built table; it is stored once.
+    built = build_vertices(vertices, edges).checkpoint(eager=True)
     src = built.select(F.col("id").alias("src"), F.col("name").alias("src_name"), F.col("role").alias("src_role"))
     dst = built.select(F.col("id").alias("dst"), F.col("name").alias("dst_name"), F.col("role").alias("dst_role"))
     joined = lookup_join(lookup_join(edge_list(edges), src, "src", "inner"), dst, "dst", "inner")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saleslake import session as S
 from saleslake.operators import log as L
+from saleslake.sinks.files import print_lines
 from saleslake.sources.tables import read_table
 
 
@@ -18,11 +19,11 @@ def read_partitions(spark: SparkSession, folder: str, partitions=None) -> DataFr
     return L.read_partitions(_read(spark, folder, "order_log"), partitions)
 
 
-def write_console(spark: SparkSession, folder: str, show_rows: int = 0) -> DataFrame:
-    """``offset:value`` lines of every record; ``show_rows`` > 0 prints that many."""
+def write_console(spark: SparkSession, folder: str, echo: bool = True) -> DataFrame:
+    """``offset:value`` lines of every record, printed by the tasks that hold them."""
     lines = L.console_lines(_read(spark, folder, "order_log"))
-    if show_rows:
-        lines.select("line").show(show_rows, truncate=False)
+    if echo:
+        print_lines(lines)
     return lines
 
 

@@ -27,3 +27,15 @@ def read_jdbc(spark, url: str, table: str, predicates: list[str] | None = None,
     if predicates:
         return spark.read.jdbc(url, table, predicates=predicates, properties=properties or {})
     return spark.read.jdbc(url, table, properties=properties or {})
+
+
+def print_lines(rows: DataFrame, column: str = "line") -> None:
+    """Print every value of ``column`` from the tasks that hold it, as a console sink does.
+
+    Nothing is collected to the driver; on a cluster the lines go to the
+    executors' standard output.
+    """
+    def emit(partition):
+        for row in partition:
+            print(row[0])
+    rows.select(column).foreachPartition(emit)

@@ -12,18 +12,11 @@ from saleslake.operators import log as L
 from saleslake.operators.joins import lookup_join
 from saleslake.operators.orders import POSITION
 from saleslake.sources.tables import LEDGER_SCHEMA, read_table
+from saleslake.sinks.files import print_lines
 from saleslake.streaming import runner as R
 from saleslake.streaming.orders import COPY_HORIZON, log_stream
 
 
-def print_lines(rows: DataFrame, column: str = "line") -> None:
-    """Print every value of ``column`` from the tasks that hold it, as a console sink does."""
-    def emit(partition):
-        for row in partition:
-            print(row[0])
-    rows.select(column).foreachPartition(emit)
-
-
 def _distinct_stream(stream: DataFrame) -> DataFrame:
     return stream.withWatermark("timestamp", COPY_HORIZON).dropDuplicatesWithinWatermark(list(POSITION))
 
@@ -143,7 +136,7 @@ def start_arrival_counts(stream: DataFrame, target: str, checkpoint: str, length
 
 
 def arrival_window_counts(spark: SparkSession, folder: str, length_ms: int = 180_000,
-                          slide_ms: int = 60_000, target: str | None = None, echo: bool = False) -> DataFrame:
+                          slide_ms: int = 60_000, target: str | None = None, echo: bool = True) -> DataFrame:
     """Run the sliding arrival-window count over the whole log; returns the final counts."""
     target = target or S.work_dir(spark, "arrival_window_counts")
     stream = log_stream(spark, folder)

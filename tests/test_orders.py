@@ -9,6 +9,7 @@ from conftest import make_log
 from reference import FIELDS, members, money, reject_reason
 from saleslake.operators import orders as O
 
+# Made-up orders for the tests; the broken variants below are corrupted on purpose.
 BASE = {"id": "1", "order_itemid": "11", "dept_code": "D1", "brand_code": "B1", "general_gds_code": "G1",
         "general_gds_name": "goods", "area_code": "10001", "area_name": "area", "city_code": "010",
         "city_name": "city", "pay_amount": "25.00", "time": "1709280000000"}
