@@ -61,3 +61,50 @@ SELECT span_id, start_date AS input,
                           '%Y%m%d') END AS quarter_begin
 FROM date_spans
 """
+
+
+def _duck_parse(text: str, fmt: str) -> str:
+    return (f"CASE {fmt} "
+            f"WHEN 'yyyyMMdd' THEN CASE WHEN regexp_full_match({text}, '[0-9]{{8}}') "
+            f"THEN try_strptime({text}, '%Y%m%d') END "
+            f"WHEN 'yyyy-MM-dd' THEN CASE WHEN regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN try_strptime({text}, '%Y-%m-%d') END "
+            f"WHEN 'yyyy-MM-dd HH:mm:ss' THEN CASE WHEN regexp_full_match({text}, "
+            f"'[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+            f"THEN try_strptime({text}, '%Y-%m-%d %H:%M:%S') END "
+            f"WHEN 'yyyyMM' THEN CASE WHEN regexp_full_match({text}, '[0-9]{{6}}') "
+            f"THEN try_strptime({text}, '%Y%m') END END")
+
+
+# Day lists of the ranges; the four date patterns of the data spelled out for DuckDB.
+SPAN_DAYS_SQL = f"""
+WITH bounds AS (SELECT span_id, start_fmt, {_duck_parse('start_date', 'start_fmt')} AS s,
+                       {_duck_parse('end_date', 'end_fmt')} AS e FROM date_spans),
+     days AS (SELECT span_id, start_fmt, s + to_days(CAST(i AS INTEGER)) AS d, CAST(i AS INTEGER) AS day_no
+              FROM bounds, unnest(range(0, CAST(floor((epoch(e) - epoch(s)) / 86400) AS BIGINT) + 1)) AS r(i)
+              WHERE s <= e)
+SELECT span_id, day_no, CASE start_fmt WHEN 'yyyyMMdd' THEN strftime(d, '%Y%m%d')
+                                       WHEN 'yyyy-MM-dd' THEN strftime(d, '%Y-%m-%d')
+                                       WHEN 'yyyy-MM-dd HH:mm:ss' THEN strftime(d, '%Y-%m-%d %H:%M:%S')
+                                       WHEN 'yyyyMM' THEN strftime(d, '%Y%m') END AS day
+FROM days
+"""
+
+DAY_COVERAGE_SQL = f"""
+WITH bounds AS (SELECT span_id, {_duck_parse('start_date', 'start_fmt')} AS s,
+                       {_duck_parse('end_date', 'end_fmt')} AS e FROM date_spans)
+SELECT CAST(s + to_days(CAST(i AS INTEGER)) AS DATE) AS day, count(DISTINCT span_id) AS spans
+FROM bounds, unnest(range(0, CAST(floor((epoch(e) - epoch(s)) / 86400) AS BIGINT) + 1)) AS r(i)
+WHERE s <= e GROUP BY 1
+"""
+
+SPAN_DAY_QUARTERS_SQL = f"""
+SELECT span_id, day_no, day,
+       CASE WHEN length(day) >= 6
+             AND regexp_full_match(substr(day, 1, 4), '[+-]?[0-9]+')
+             AND regexp_full_match(substr(day, 5, 2), '[+-]?[0-9]+')
+            THEN strftime(make_date(CAST(substr(day, 1, 4) AS INTEGER), 1, 1)
+                          + to_months(CAST(trunc(CAST(substr(day, 5, 2) AS INTEGER) / 3.1) AS INTEGER) * 3),
+                          '%Y%m%d') END AS quarter_begin
+FROM ({SPAN_DAYS_SQL})
+"""

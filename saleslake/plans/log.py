@@ -112,3 +112,23 @@ SELECT s.topic, s.groupid, s.prt, s.saved_offset, e.start_offset, e.end_offset,
        e.end_offset - s.saved_offset AS lag
 FROM saved s LEFT JOIN ends e ON s.topic = e.topic AND s.prt = e.prt
 """
+
+ARRIVAL_BATCHES_SQL = """
+SELECT make_timestamp(epoch_ms(timestamp) // 5000 * 5000 * 1000) AS batch_start, count(*) AS records
+FROM (SELECT DISTINCT topic, partition, "offset", timestamp FROM order_log) GROUP BY 1
+"""
+
+SLIDING_WINDOWS_SQL = """
+WITH r AS (SELECT DISTINCT topic, partition, "offset", epoch_ms(timestamp) AS ms FROM order_log)
+SELECT make_timestamp((ms // 60000 - k) * 60000 * 1000) AS window_start,
+       make_timestamp(((ms // 60000 - k) * 60000 + 180000) * 1000) AS window_end, topic, partition, "offset"
+FROM r, unnest([0, 1, 2]) AS w(k)
+"""
+
+ARRIVAL_WINDOW_COUNTS_SQL = """
+SELECT window_start, window_end, count(*) AS records FROM (""" + SLIDING_WINDOWS_SQL + """) GROUP BY ALL
+"""
+
+TOPIC_RECORDS_SQL = """
+SELECT DISTINCT key, value, topic, partition, "offset", timezone('UTC', timestamp) AS timestamp FROM order_log
+"""
