@@ -140,4 +140,5 @@ def has_values(texts: dict[str, Column], members: Column,
 
 
 def texts_for(members: Column, raw: Column, fields: Iterable[str]) -> dict[str, Column]:
+    """Text columns of the named members (see :func:`member_text`)."""
     return {name: member_text(members, raw, name) for name in fields}

@@ -31,6 +31,7 @@ def build_vertices(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def edge_list(edges: DataFrame) -> DataFrame:
+    """The edges as given: parallel edges, self-loops and null labels kept."""
     return edges.select("src", "dst", "label")
 
 
@@ -63,8 +64,10 @@ def degrees(edges: DataFrame) -> DataFrame:
 
 
 def out_degrees(edges: DataFrame) -> DataFrame:
+    """Outgoing edge rows per source id; ids without outgoing edges give no row."""
     return edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out_degree"))
 
 
 def in_degrees(edges: DataFrame) -> DataFrame:
+    """Incoming edge rows per destination id; ids without incoming edges give no row."""
     return edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("in_degree"))

@@ -89,17 +89,20 @@ def clean_orders(log: DataFrame) -> DataFrame:
 
 
 def is_json_object(log: DataFrame) -> DataFrame:
+    """Per distinct record: whether its value is standard JSON text for exactly one object."""
     parsed = M.with_parsed_members(spread(log.select(*POSITION, "value")), "value", "members")
     return distinct_records(parsed.select(*POSITION, F.col("members").isNotNull().alias("is_object")))
 
 
 def has_required_keys(log: DataFrame, fields: Sequence[str] = M.REQUIRED_FIELDS) -> DataFrame:
+    """Per distinct record: whether it is an object holding every listed member (JSON null counts)."""
     parsed = M.with_parsed_members(spread(log.select(*POSITION, "value")), "value", "members")
     return distinct_records(parsed.select(
         *POSITION, M.has_keys(F.col("members"), list(fields)).alias("has_keys")))
 
 
 def has_required_values(log: DataFrame, fields: Sequence[str] = M.REQUIRED_FIELDS) -> DataFrame:
+    """Per distinct record: whether every listed member holds a value other than null, '' or '-'."""
     parsed = M.with_parsed_members(spread(log.select(*POSITION, "value")), "value", "members")
     named = M.with_member_texts(parsed, list(dict.fromkeys(fields)))
     texts = {name: F.col(name) for name in fields}
@@ -143,6 +146,7 @@ def hour_key(ts: Column, code: Column) -> Column:
 
 
 def hour_city_key(log: DataFrame) -> DataFrame:
+    """Per distinct accepted order: its event time and its sales key (event hour and city)."""
     rows = distinct_records(accepted_orders(log).select(*POSITION, "event_ts", "city_code"))
     return rows.select(*POSITION, "event_ts", hour_key(F.col("event_ts"), F.col("city_code")).alias("row_key"))
 

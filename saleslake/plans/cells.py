@@ -27,10 +27,12 @@ def get_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Every current cell of the city table with its position in byte order of the key."""
     return C.scan_cells(_read(spark, folder, "city_cells"))
 
 
 def cell_versions(spark: SparkSession, folder: str, n: int = 1) -> DataFrame:
+    """The newest ``n`` versions of every cell of the city table."""
     return C.cell_versions(_read(spark, folder, "city_cells"), n)
 
 
@@ -40,6 +42,7 @@ def row_map(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def row_map_columns(spark: SparkSession, folder: str, qualifiers=("city_cd", "city_nm")) -> DataFrame:
+    """Like :func:`row_map`, keeping only the listed qualifiers."""
     return C.row_maps(_read(spark, folder, "city_cells"), _order_city_codes(spark, folder),
                       qualifiers=list(qualifiers))
 

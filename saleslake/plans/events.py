@@ -15,18 +15,22 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid name, event time and value tokens of every event line."""
     return E.parse_events(_lines(spark, folder)).select("seq", "pos", "name", "ms", "value")
 
 
 def rejected_event_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Event tokens that are set aside: too few fields or unreadable numbers."""
     return E.rejected_tokens(_lines(spark, folder))
 
 
 def tumbling_reduce(spark: SparkSession, folder: str) -> DataFrame:
+    """Greatest event time and value sum per name and 5-second event-time window."""
     return E.tumbling_reduce(E.parse_events(_lines(spark, folder)))
 
 
 def flag_late_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Every event with the per-event watermark before it and whether its window had closed."""
     flagged = E.flag_late_events(E.parse_events(_lines(spark, folder)))
     return flagged.select("seq", "pos", "name", "ms", "value", "watermark", "late")
 

@@ -16,16 +16,19 @@ def _spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarter_begin(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarter start of each range's start date, as the SQL function gives it."""
     spans = _spans(spark, folder)
     return spans.select("span_id", F.col("start_date").alias("input"),
                         D.quarter_begin(F.col("start_date")).alias("quarter_begin"))
 
 
 def interval_list(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per day of each date range, written in the start's format."""
     return D.expand_spans(_spans(spark, folder)).select("span_id", "day_no", "day")
 
 
 def unparsable_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Date ranges with a bound that does not parse under its format."""
     return D.unparsable_spans(_spans(spark, folder))
 
 

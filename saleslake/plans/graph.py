@@ -15,30 +15,37 @@ def _tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def build_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """The vertex table of the graph, with default vertices for edge ends that lack a row."""
     return G.build_vertices(*_tables(spark, folder))
 
 
 def edge_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The edge table of the graph."""
     return G.edge_list(_tables(spark, folder)[1])
 
 
 def triplets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every edge with both endpoints' attributes and a readable line."""
     return G.triplets(*_tables(spark, folder))
 
 
 def map_vertices(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vertex with its name in upper case."""
     return G.map_vertices(G.build_vertices(*_tables(spark, folder)))
 
 
 def degrees(spark: SparkSession, folder: str) -> DataFrame:
+    """Edges touching each vertex in either direction."""
     return G.degrees(_tables(spark, folder)[1])
 
 
 def out_degrees(spark: SparkSession, folder: str) -> DataFrame:
+    """Outgoing edges per vertex."""
     return G.out_degrees(_tables(spark, folder)[1])
 
 
 def in_degrees(spark: SparkSession, folder: str) -> DataFrame:
+    """Incoming edges per vertex."""
     return G.in_degrees(_tables(spark, folder)[1])
 
 

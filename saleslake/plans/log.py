@@ -16,6 +16,7 @@ def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_partitions(spark: SparkSession, folder: str, partitions=None) -> DataFrame:
+    """Distinct records of the listed log partitions (all by default)."""
     return L.read_partitions(_read(spark, folder, "order_log"), partitions)
 
 
@@ -28,15 +29,18 @@ def write_console(spark: SparkSession, folder: str, echo: bool = True) -> DataFr
 
 
 def offset_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """The offset range and record count of every log partition."""
     return L.offset_ranges(_read(spark, folder, "order_log"))
 
 
 def batch_counts(spark: SparkSession, folder: str, interval_ms: int = 5000) -> DataFrame:
+    """Distinct records per fixed arrival batch of ``interval_ms``."""
     return L.batch_counts(_read(spark, folder, "order_log"), interval_ms)
 
 
 def read_offset_ledger(spark: SparkSession, folder: str, topic: str = "orders_raw",
                        groupid: str = "sales_live") -> DataFrame:
+    """The saved next offsets of one topic and consumer group."""
     return L.read_offset_ledger(_read(spark, folder, "offset_ledger"), topic, groupid)
 
 
@@ -52,16 +56,19 @@ def update_offset_ledger(spark: SparkSession, folder: str, groupid: str = "order
 
 def resume_from_ledger(spark: SparkSession, folder: str, groupid: str = "sales_live",
                        topic: str = "orders_raw", reset: str = "earliest") -> DataFrame:
+    """The records a group reads when it resumes from its saved offsets."""
     return L.resume_from_ledger(_read(spark, folder, "offset_ledger"), _read(spark, folder, "order_log"),
                                 groupid, topic, reset)
 
 
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How far every saved position is behind the end of its log partition."""
     return L.consumer_lag(_read(spark, folder, "offset_ledger"), _read(spark, folder, "order_log"))
 
 
 def sliding_arrival_window(spark: SparkSession, folder: str, length_ms: int = 180_000,
                            slide_ms: int = 60_000) -> DataFrame:
+    """Every distinct record once per sliding arrival window that contains it."""
     return L.sliding_arrival_window(_read(spark, folder, "order_log"), length_ms, slide_ms)
 
 

@@ -22,6 +22,7 @@ WORD_LINE_SCHEMA = "line_id BIGINT, line STRING"
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of table ``name`` inside ``folder``."""
     return os.path.join(folder, f"{name}.parquet")
 
 
