@@ -22,9 +22,22 @@ def quarter_begin(spark: SparkSession, folder: str) -> DataFrame:
                         D.quarter_begin(F.col("start_date")).alias("quarter_begin"))
 
 
-def interval_list(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per day of each date range, written in the start's format."""
-    return D.expand_spans(_spans(spark, folder)).select("span_id", "day_no", "day")
+def _report_unparsable(spans: DataFrame) -> None:
+    bad = D.unparsable_spans(spans).count()
+    if bad:
+        print(f"{bad} date ranges have a bound that does not parse; they give no days")
+
+
+def interval_list(spark: SparkSession, folder: str, report: bool = True) -> DataFrame:
+    """One row per day of each date range, written in the start's format.
+
+    Ranges with an unparsable bound give no rows; their number is printed
+    (the ranges themselves are listed by :func:`unparsable_spans`).
+    """
+    spans = _spans(spark, folder)
+    if report:
+        _report_unparsable(spans)
+    return D.expand_spans(spans).select("span_id", "day_no", "day")
 
 
 def unparsable_spans(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +61,9 @@ FROM date_spans AS s,
 
 def span_quarters_sql(spark: SparkSession, folder: str) -> DataFrame:
     """The SQL form: registers the functions and runs :data:`SPAN_QUARTERS_SQL`."""
-    _spans(spark, folder).createOrReplaceTempView("date_spans")
+    spans = _spans(spark, folder)
+    _report_unparsable(spans)
+    spans.createOrReplaceTempView("date_spans")
     D.register_sql_functions(spark)
     return spark.sql(SPAN_QUARTERS_SQL)
 

@@ -128,10 +128,11 @@ def start_live_sales(stream: DataFrame, target: str, checkpoint: str, available_
     The window state is keyed by (hour, city, record position), which both
     drops copies of a record and drops orders whose hour closed
     ``lateness`` after the greatest event time seen. Each batch appends its
-    new orders to a fact table partitioned by day, recomputes the totals
-    of the hours and cities it touched from those facts, and upserts them
-    into the sales cell table with the batch id as version. Replaying a
-    batch rewrites the same facts and totals.
+    new orders to a fact table laid out by day, then batch and attempt,
+    recomputes the totals of the hours and cities it touched from the facts
+    of the touched days only, and upserts them into the sales cell table
+    with the batch id as version. A replayed batch writes a newer attempt,
+    which supersedes the earlier one; nothing is deleted.
     """
     orders = O.accepted_orders(stream).select(*O.POSITION, "city_code", "amount", "event_ts")
     keyed = (orders.withWatermark("event_ts", lateness)
@@ -145,18 +146,29 @@ def start_live_sales(stream: DataFrame, target: str, checkpoint: str, available_
         if batch.isEmpty():
             batch.unpersist()
             return
+        attempt = R.new_attempt()
         facts = batch.select(F.col("w.start").alias("hour"), "city_code", *O.POSITION, "amount",
-                             F.date_format(F.col("w.start"), "yyyyMMdd").alias("day"))
-        R.write_batch(facts.repartition("day"), facts_dir, batch_id, partition_by=["day"])
-        touched = facts.select("hour", "city_code").distinct()
-        stored = R.read_batches(spark, facts_dir)
-        relevant = lookup_join(stored, touched, ["hour", "city_code"], "left_semi")
-        totals = O.distinct_records(relevant).groupBy("hour", "city_code").agg(F.sum("amount").alias("s"))
+                             F.date_format(F.col("w.start"), "yyyyMMdd").alias("day"),
+                             F.lit(batch_id).alias("batch_id"), F.lit(attempt).alias("attempt"))
+        facts.repartition("day").write.mode("append").partitionBy("day", "batch_id", "attempt") \
+            .parquet(facts_dir)
+        touched = facts.select("hour", "city_code", "day").distinct().persist()
+        # Days of one batch's open hours: a handful, so the list is read to pick folders.
+        days = [r.day for r in touched.select("day").distinct().collect()]
+        stored = spark.read.option("basePath", facts_dir) \
+            .parquet(*[os.path.join(facts_dir, f"day={d}") for d in days]) \
+            .withColumn("attempt", F.col("attempt").cast("string"))
+        newest = stored.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+        current = stored.join(F.broadcast(newest), ["batch_id", "attempt"], "left_semi")
+        relevant = lookup_join(current, touched.drop("day"), ["hour", "city_code"], "left_semi")
+        totals = O.distinct_records(relevant.select("hour", "city_code", *O.POSITION, "amount")) \
+            .groupBy("hour", "city_code").agg(F.sum("amount").alias("s"))
         cells = totals.select(O.hour_key(F.col("hour"), F.col("city_code")).alias("row_key"),
                               F.lit(SALES_FAMILY).alias("family"), F.lit(SALES_QUALIFIER).alias("qualifier"),
                               F.col("s").cast("decimal(18,2)").cast("string").alias("value"),
                               F.lit(batch_id).cast("bigint").alias("version"))
         R.write_batch(cells, cells_dir, batch_id)
+        touched.unpersist()
         batch.unpersist()
 
     writer = keyed.writeStream.outputMode("update").foreachBatch(each_batch) \
@@ -184,7 +196,7 @@ def live_hourly_sales(spark: SparkSession, folder: str, target: str | None = Non
 
 
 def restart_hourly_sales(spark: SparkSession, folder: str, target: str | None = None,
-                         files: int = 8, stop_after: int = 3) -> DataFrame:
+                         files: int = 4, stop_after: int = 2) -> DataFrame:
     """Run live sales over an arrival-ordered replay, stop it mid-stream, restart it.
 
     The first run reads one file per batch and is stopped after
