@@ -21,14 +21,6 @@ def append_jdbc(rows: DataFrame, url: str, table: str, properties: dict | None =
     writer.jdbc(url, table, properties=properties or {})
 
 
-def read_jdbc(spark, url: str, table: str, predicates: list[str] | None = None,
-              properties: dict | None = None) -> DataFrame:
-    """Read ``table`` over JDBC; ``predicates`` (SQL conditions) split the read."""
-    if predicates:
-        return spark.read.jdbc(url, table, predicates=predicates, properties=properties or {})
-    return spark.read.jdbc(url, table, properties=properties or {})
-
-
 def print_lines(rows: DataFrame, column: str = "line") -> None:
     """Print every value of ``column`` from the tasks that hold it, as a console sink does.
 
