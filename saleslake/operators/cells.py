@@ -112,3 +112,15 @@ def dimension_cells(dimension: DataFrame, version: int, family: str = "colFmly")
         F.struct(F.lit("city_nm").alias("qualifier"), F.col("city_name").alias("value")))))
     return pairs.select(F.col("city_code").alias("row_key"), F.lit(family).alias("family"),
                         "qualifier", "value", F.lit(version).cast("bigint").alias("version"))
+
+
+def compact_versions(rows: DataFrame, key: list[str], value_cols: list[str],
+                     version_col: str = "version") -> DataFrame:
+    """The newest version of every key of an append-only versioned table.
+
+    Long-running upsert streams append one version per write; writing this
+    result to a new folder and reading from there keeps reads proportional
+    to the number of keys instead of the number of writes.
+    """
+    newest = rows.groupBy(*key).agg(F.max_by(F.struct(*value_cols, version_col), version_col).alias("_v"))
+    return newest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in (*value_cols, version_col)])

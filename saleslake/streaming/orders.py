@@ -31,13 +31,13 @@ SALES_FAMILY, SALES_QUALIFIER = "cf", "sumAmount"
 
 
 def log_stream(spark: SparkSession, folder: str, staged: bool = False,
-               max_files_per_trigger: int | None = None, spread_to: int | None = 0) -> DataFrame:
+               max_files_per_trigger: int | None = None, spread_to: int | None = None) -> DataFrame:
     """The order log as a stream: the table in ``folder``, or a staged replay folder.
 
-    Recorded logs come in few large files, each read by one task; with
-    ``spread_to`` (default: the session's parallelism; None to disable)
-    every micro-batch is spread over that many tasks before the JSON work.
-    A Kafka source gets the same effect from its ``minPartitions`` option.
+    A landing folder of many files (or a Kafka source with ``minPartitions``)
+    already spreads each micro-batch over many tasks. A replay of a few large
+    files can pass ``spread_to`` (0 for the session's parallelism) to spread
+    every micro-batch before the JSON work, at the cost of one more shuffle.
     """
     S.prepare(spark)
     if staged:

@@ -49,3 +49,10 @@ def test_put_lines(spark):
     dim = spark.createDataFrame([("010", "北京市")], "city_code string, city_name string")
     lines = sorted(r.line for r in C.put_lines(dim).collect())
     assert lines == ["put 'city','010','colFmly:city_cd','010'", "put 'city','010','colFmly:city_nm','北京市'"]
+
+
+def test_compaction_keeps_newest_versions(spark):
+    rows = spark.createDataFrame([("k", "cf", "sumAmount", "10.00", 1), ("k", "cf", "sumAmount", "30.00", 4),
+                                  ("j", "cf", "sumAmount", "5.00", 2)], SCHEMA)
+    compact = C.compact_versions(rows, list(C.CELL), ["value"])
+    assert sorted((r.row_key, r.value, r.version) for r in compact.collect()) == [("j", "5.00", 2), ("k", "30.00", 4)]
