@@ -36,7 +36,9 @@ UNUSABLE_VALUES = ("", "-")
 _SENTINEL = "\u0000end"
 _SENTINEL_JSON = '"\\u0000end"'
 
-_NUMBER_TYPES = "^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"
+# First three letters of the VARIANT type names of numbers (BIGINT, INT, SMALLINT,
+# TINYINT, DECIMAL, DOUBLE, FLOAT); no other type name starts with them.
+_NUMBER_TYPE_PREFIXES = ("BIG", "INT", "SMA", "TIN", "DEC", "DOU", "FLO")
 _JSON_NUMBER = r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
 
 
@@ -102,7 +104,7 @@ def member_text(members: Column, raw: Column, name: str) -> Column:
     as_text = F.try_variant_get(member, "$", "string")
     key = _json_key_pattern(name)
     literals = F.regexp_extract_all(raw, F.lit(key + r"\s*:\s*" + _JSON_NUMBER), F.lit(1))
-    is_number = F.schema_of_variant(member).rlike(_NUMBER_TYPES)
+    is_number = F.substring(F.schema_of_variant(member), 1, 3).isin(*_NUMBER_TYPE_PREFIXES)
     literal = F.when(F.size(literals) > 0, F.element_at(literals, -1)).otherwise(as_text)
     return F.when(member.isNull(), F.lit(None).cast("string")) \
         .when(is_number, literal).otherwise(as_text)
