@@ -108,3 +108,22 @@ def test_event_windows_across_batches_equal_batch_rule(spark, small):
     merged = partials.groupBy("name", "window_start").agg(F.max("max_ms").alias("max_ms"),
                                                          F.sum("sum_value").alias("sum_value"))
     assert rows(merged, "name", "window_start", "max_ms", "sum_value") == expected
+
+
+def test_clean_stream_survives_restart(spark, small):
+    target = S.work_dir(spark, "clean_restart")
+    replay = SO.stage_log(spark, small, 4, os.path.join(target, "replay"))
+    checkpoint = os.path.join(target, "checkpoint")
+    first = SO.log_stream(spark, replay, staged=True, max_files_per_trigger=1)
+    R.run_then_stop(lambda: SO.start_clean_orders(first, small, target, checkpoint, available_now=False), 2)
+    second = SO.log_stream(spark, replay, staged=True, max_files_per_trigger=1)
+    R.run_available(lambda: SO.start_clean_orders(second, small, target, checkpoint))
+    published = R.read_batches(spark, os.path.join(target, "published"))
+    quarantined = R.read_batches(spark, os.path.join(target, "quarantine"))
+    log = read_table(spark, small, "order_log")
+    batch = O.enriched_orders(log, read_table(spark, small, "city_cells"))
+    cols = ("topic", "partition", "offset", "id", "city_name", "amount")
+    assert rows(published, *cols) == rows(batch, *cols)
+    rejected = O.clean_orders(log).where("reject_reason IS NOT NULL")
+    assert rows(quarantined, "topic", "partition", "offset", "reject_reason") == \
+        rows(rejected, "topic", "partition", "offset", "reject_reason")
