@@ -8,6 +8,7 @@ from the same checkpoint neither loses nor repeats records.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,12 +60,17 @@ def stage_log(spark: SparkSession, folder: str, files: int, target: str | None =
 
 def start_read_topic(stream: DataFrame, target: str, checkpoint: str, starting: str = "earliest",
                      available_now: bool = True):
-    """Copy distinct log records to ``target``; 'latest' skips records that arrived before the start."""
+    """Copy distinct log records to ``target``; 'latest' skips records that arrived before the start.
+
+    With a Kafka source, pass ``startingOffsets`` to the reader instead
+    (:func:`saleslake.sources.topic.kafka_log_stream`).
+    """
     if starting not in ("earliest", "latest"):
         raise ValueError("starting must be 'earliest' or 'latest'")
     rows = stream
     if starting == "latest":
-        rows = rows.where(F.col("timestamp") > F.current_timestamp())
+        started = dt.datetime.now(dt.timezone.utc)
+        rows = rows.where(F.col("timestamp") > F.lit(started))
     deduped = rows.withWatermark("timestamp", COPY_HORIZON).dropDuplicatesWithinWatermark(list(O.POSITION))
     writer = deduped.writeStream.foreachBatch(R.batch_sink(target)).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
