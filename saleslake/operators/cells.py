@@ -66,8 +66,14 @@ def scan_cells(cells: DataFrame) -> DataFrame:
 
 
 def cell_versions(cells: DataFrame, n: int = 1) -> DataFrame:
-    """The newest ``n`` distinct versions of every cell, ranked from 1 (newest)."""
-    versions = cells.dropDuplicates([*CELL, "version"])
+    """The newest ``n`` distinct versions of every cell, ranked from 1 (newest).
+
+    A version holds one value, so a repeated version is an exact copy and
+    whole-row distinct removes it. The ``rank <= n`` filter lets Spark keep
+    only ``n`` rows per cell in each task before the shuffle, so a cell with
+    very many versions is never sorted in one task.
+    """
+    versions = cells.select(*CELL, "version", "value").distinct()
     w = Window.partitionBy(*CELL).orderBy(F.col("version").desc())
     ranked = versions.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.where(F.col("rank") <= n).select(*CELL, "rank", "version", "value")
