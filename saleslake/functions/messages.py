@@ -4,8 +4,8 @@ A message is accepted as an object only when it is standard JSON text for
 exactly one object (white space around it allowed). Members are read from a
 single parse of the text into a VARIANT, so each message is parsed once:
 
-* a repeated member keeps its last value (requires the session setting
-  ``spark.sql.variant.allowDuplicateKeys``, see :mod:`saleslake.session`);
+* a repeated member keeps its last value (the parse turns on the session
+  setting ``spark.sql.variant.allowDuplicateKeys`` for this);
 * a string member gives its decoded text, a JSON null gives null;
 * a number member gives its literal text as written (``12.50`` stays
   ``12.50``), recovered from the raw text only for members that are numbers.
@@ -34,6 +34,7 @@ UNUSABLE_VALUES = ("", "-")
 # object's closing brace then breaks the array, so "one object and nothing
 # else" is: an array of exactly two elements whose second is the sentinel.
 _SENTINEL = "\u0000end"
+_LAST_MEMBER_WINS = "spark.sql.variant.allowDuplicateKeys"
 _SENTINEL_JSON = '"\\u0000end"'
 
 # First three letters of the VARIANT type names of numbers (BIGINT, INT, SMALLINT,
@@ -67,6 +68,9 @@ def with_parsed_members(df: DataFrame, value_col: str = "value", out: str = "mem
     The text is parsed once per row inside a generator, which keeps later
     filters from being pushed beneath it and copying the parse.
     """
+    spark = df.sparkSession
+    if spark.conf.get(_LAST_MEMBER_WINS, "false") != "true":
+        spark.conf.set(_LAST_MEMBER_WINS, "true")
     wrapped = df.select("*", F.inline(F.array(F.struct(parse_wrapped(F.col(value_col)).alias("_wrapped")))))
     return wrapped.select(*[F.col(c) for c in df.columns], object_of(F.col("_wrapped")).alias(out))
 
