@@ -32,22 +32,29 @@ SALES_FAMILY, SALES_QUALIFIER = "cf", "sumAmount"
 
 
 def log_stream(spark: SparkSession, folder: str, staged: bool = False,
-               max_files_per_trigger: int | None = None, spread_to: int | None = None) -> DataFrame:
+               max_files_per_trigger: int | None = None, spread_to: int | str | None = "auto") -> DataFrame:
     """The order log as a stream: the table in ``folder``, or a staged replay folder.
 
-    A landing folder of many files (or a Kafka source with ``minPartitions``)
-    already spreads each micro-batch over many tasks. A replay of a few large
-    files can pass ``spread_to`` (0 for the session's parallelism) to spread
-    every micro-batch before the JSON work, at the cost of one more shuffle.
+    ``spread_to`` decides whether each micro-batch is spread over more tasks
+    before the JSON work (one extra shuffle): ``"auto"`` does so only when a
+    batch scan of the same files has fewer splits than the session has cores
+    (a few large files), a number spreads to that many tasks, None never.
+    A landing folder of many files, or a Kafka source with ``minPartitions``,
+    already gives many tasks and is left as it is.
     """
     S.prepare(spark)
     if staged:
         stream = read_stream_folder(spark, folder, LOG_SCHEMA, "*.parquet", max_files_per_trigger)
+        sample = spark.read.schema(LOG_SCHEMA).parquet(folder)
     else:
         stream = read_stream_table(spark, folder, "order_log", LOG_SCHEMA, max_files_per_trigger)
+        sample = read_table(spark, folder, "order_log")
+    cores = spark.sparkContext.defaultParallelism
+    if spread_to == "auto":
+        spread_to = cores if sample.rdd.getNumPartitions() < cores else None
     if spread_to is None:
         return stream
-    return stream.repartition(spread_to or spark.sparkContext.defaultParallelism)
+    return stream.repartition(int(spread_to) or cores)
 
 
 def stage_log(spark: SparkSession, folder: str, files: int, target: str | None = None) -> str:
