@@ -56,3 +56,12 @@ def test_compaction_keeps_newest_versions(spark):
                                   ("j", "cf", "sumAmount", "5.00", 2)], SCHEMA)
     compact = C.compact_versions(rows, list(C.CELL), ["value"])
     assert sorted((r.row_key, r.value, r.version) for r in compact.collect()) == [("j", "5.00", 2), ("k", "30.00", 4)]
+
+
+def test_ensure_table_creates_once(spark, tmp_path):
+    name = "city_cells_catalog_test"
+    assert not C.table_exists(spark, name)
+    C.ensure_table(spark, name, str(tmp_path / "cells"))
+    C.ensure_table(spark, name, str(tmp_path / "cells"))
+    assert C.table_exists(spark, name)
+    assert [f.name for f in spark.table(name).schema] == list(C.CELL_COLUMNS)
