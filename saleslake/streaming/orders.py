@@ -124,12 +124,19 @@ def start_clean_orders(stream: DataFrame, cells_folder: str, target: str, checkp
 
 
 def clean_order_stream(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Run the cleaning stream over the whole log; returns the published orders."""
+    """Run the cleaning stream over the whole log; returns the published orders.
+
+    The rows carry the decoded fields, the resolved city name, the amount
+    rounded to cents and the event time (pay_amount and time as numbers).
+    The published messages themselves (key and JSON value) are under
+    ``target/published``.
+    """
     target = target or S.work_dir(spark, "clean_order_stream")
     stream = log_stream(spark, folder)
     R.run_available(lambda: start_clean_orders(stream, folder, target, os.path.join(target, "checkpoint")))
     published = R.read_batches(spark, os.path.join(target, "published"))
-    return published.select(*O.POSITION, *ORDER_FIELDS, "amount", "event_ts")
+    fields = [f for f in ORDER_FIELDS if f not in ("pay_amount", "time")]
+    return published.select(*O.POSITION, *fields, "amount", "event_ts")
 
 
 # ---------------------------------------------------------------- live sales
