@@ -105,11 +105,13 @@ def ledger_offset_reader(spark: SparkSession, folder: str, groupid: str = "sales
     """Run the ledger reader over the whole log; returns the group's ledger rows for the topic."""
     target = target or S.work_dir(spark, "ledger_offset_reader")
     ledger = read_table(spark, folder, "offset_ledger")
+    updates_dir = os.path.join(target, "ledger_updates")
+    # Positions saved by earlier runs into the same target take precedence.
+    saved = current_ledger(ledger, R.read_batches(spark, updates_dir, LEDGER_SCHEMA))
     stream = log_stream(spark, folder)
-    R.run_available(lambda: start_ledger_reader(stream, ledger, target, os.path.join(target, "checkpoint"),
+    R.run_available(lambda: start_ledger_reader(stream, saved, target, os.path.join(target, "checkpoint"),
                                                 groupid, topic, reset, echo))
-    updates = R.read_batches(spark, os.path.join(target, "ledger_updates"), LEDGER_SCHEMA)
-    result = current_ledger(ledger, updates)
+    result = current_ledger(ledger, R.read_batches(spark, updates_dir, LEDGER_SCHEMA))
     return result.where((F.col("groupid") == groupid) & (F.col("topic") == topic))
 
 
