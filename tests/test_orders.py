@@ -148,3 +148,10 @@ def test_hourly_sales_match_reference(spark, request, which):
             totals[key] = totals.get(key, decimal.Decimal(0)) + money(m["pay_amount"])
     got = {r.row_key: r.sum_amount for r in O.hourly_city_sales(read_table(spark, folder, "order_log")).collect()}
     assert got == totals
+
+
+def test_encode_pretty_puts_one_member_per_line(spark):
+    row = O.encode_records(make_log(spark, [order()]), pretty=True).collect()[0]
+    parsed = json.loads(row.json)
+    assert list(parsed) == sorted(parsed)
+    assert row.json.count("\n") == len(parsed) + 1

@@ -127,3 +127,20 @@ def test_clean_stream_survives_restart(spark, small):
     rejected = O.clean_orders(log).where("reject_reason IS NOT NULL")
     assert rows(quarantined, "topic", "partition", "offset", "reject_reason") == \
         rows(rejected, "topic", "partition", "offset", "reject_reason")
+
+
+def test_committed_reader_restart_reads_each_record_once(spark, small):
+    target = S.work_dir(spark, "committed_restart")
+    replay = SO.stage_log(spark, small, 4, os.path.join(target, "replay"))
+    checkpoint = os.path.join(target, "checkpoint")
+    first = SO.log_stream(spark, replay, staged=True, max_files_per_trigger=1)
+    R.run_then_stop(lambda: SL.start_committed_reader(first, target, checkpoint, echo=False,
+                                                      available_now=False), 2)
+    second = SO.log_stream(spark, replay, staged=True, max_files_per_trigger=1)
+    R.run_available(lambda: SL.start_committed_reader(second, target, checkpoint, echo=False))
+    commits = R.read_batches(spark, os.path.join(target, "commits"))
+    totals = commits.groupBy("topic", "partition").agg(F.max("committed_offset").alias("committed_offset"),
+                                                       F.sum("records").alias("records"))
+    log = read_table(spark, small, "order_log")
+    assert rows(totals, "topic", "partition", "committed_offset", "records") == \
+        rows(L.offset_ranges(log), "topic", "partition", "until_offset", "records")
