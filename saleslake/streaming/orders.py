@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,13 +46,16 @@ def log_stream(spark: SparkSession, folder: str, staged: bool = False,
     S.prepare(spark)
     if staged:
         stream = read_stream_folder(spark, folder, LOG_SCHEMA, "*.parquet", max_files_per_trigger)
-        sample = spark.read.schema(LOG_SCHEMA).parquet(folder)
     else:
         stream = read_stream_table(spark, folder, "order_log", LOG_SCHEMA, max_files_per_trigger)
-        sample = read_table(spark, folder, "order_log")
     cores = spark.sparkContext.defaultParallelism
     if spread_to == "auto":
-        spread_to = cores if sample.rdd.getNumPartitions() < cores else None
+        try:
+            sample = spark.read.schema(LOG_SCHEMA).parquet(folder) if staged \
+                else read_table(spark, folder, "order_log")
+            spread_to = cores if sample.rdd.getNumPartitions() < cores else None
+        except AnalysisException:
+            spread_to = None
     if spread_to is None:
         return stream
     return stream.repartition(int(spread_to) or cores)
