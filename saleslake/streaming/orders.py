@@ -167,18 +167,19 @@ def start_live_sales(stream: DataFrame, target: str, checkpoint: str, available_
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.persist()
-        if batch.isEmpty():
-            batch.unpersist()
-            return
         attempt = R.new_attempt()
         facts = batch.select(F.col("w.start").alias("hour"), "city_code", *O.POSITION, "amount",
                              F.date_format(F.col("w.start"), "yyyyMMdd").alias("day"),
                              F.lit(batch_id).alias("batch_id"), F.lit(attempt).alias("attempt"))
-        facts.repartition("day").write.mode("append").partitionBy("day", "batch_id", "attempt") \
-            .parquet(facts_dir)
         touched = facts.select("hour", "city_code", "day").distinct().persist()
         # Days of one batch's open hours: a handful, so the list is read to pick folders.
         days = [r.day for r in touched.select("day").distinct().collect()]
+        if not days:
+            touched.unpersist()
+            batch.unpersist()
+            return
+        facts.repartition("day").write.mode("append").partitionBy("day", "batch_id", "attempt") \
+            .parquet(facts_dir)
         stored = spark.read.option("basePath", facts_dir) \
             .parquet(*[os.path.join(facts_dir, f"day={d}") for d in days]) \
             .withColumn("attempt", F.col("attempt").cast("string"))
