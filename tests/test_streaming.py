@@ -144,3 +144,18 @@ def test_committed_reader_restart_reads_each_record_once(spark, small):
     log = read_table(spark, small, "order_log")
     assert rows(totals, "topic", "partition", "committed_offset", "records") == \
         rows(L.offset_ranges(log), "topic", "partition", "until_offset", "records")
+
+
+def test_arrival_counts_continue_after_restart(spark, small):
+    target = S.work_dir(spark, "arrival_restart")
+    replay = SO.stage_log(spark, small, 4, os.path.join(target, "replay"))
+    checkpoint = os.path.join(target, "checkpoint")
+    first = SO.log_stream(spark, replay, staged=True, max_files_per_trigger=1)
+    R.run_then_stop(lambda: SL.start_arrival_counts(first, target, checkpoint, echo=False,
+                                                    available_now=False), 2)
+    second = SO.log_stream(spark, replay, staged=True, max_files_per_trigger=1)
+    R.run_available(lambda: SL.start_arrival_counts(second, target, checkpoint, echo=False))
+    counts = R.latest_per_key(R.read_batches(spark, os.path.join(target, "counts")), ["window_start"],
+                              ["window_end", "records"])
+    log = read_table(spark, small, "order_log")
+    assert rows(counts, "window_start", "records") == rows(L.arrival_window_counts(log), "window_start", "records")
