@@ -278,7 +278,12 @@ def reject_summary(log: DataFrame) -> DataFrame:
 
 
 def duplicate_orders(log: DataFrame) -> DataFrame:
-    """Order ids found in two or more distinct records, with arrival span and sameness."""
+    """Order ids found in two or more distinct records, with arrival span and sameness.
+
+    One pass over the parsed log: counts, arrival bounds and the least and
+    greatest message text per id come from one partial aggregate, so the log
+    is parsed once.
+    """
     parsed = M.with_parsed_members(spread(log.select(*POSITION, "value", "timestamp")), "value", "members")
     ids = M.with_member_texts(parsed.where(F.col("members").isNotNull()), ["id"]).select(
         *POSITION, "value", "timestamp", "id")
