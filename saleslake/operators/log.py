@@ -106,7 +106,9 @@ def consumer_lag(ledger: DataFrame, log: DataFrame) -> DataFrame:
     saved = saved_offsets(ledger).withColumnRenamed("offset", "saved_offset")
     ends = log.groupBy("topic", F.col("partition").alias("prt")).agg(
         F.min("offset").alias("start_offset"), (F.max("offset") + 1).alias("end_offset"))
-    joined = lookup_join(saved, ends, ["topic", "prt"], "left")
+    # One row per log partition: bounded by the topic layout, so it is broadcast
+    # without a counting pass over the log.
+    joined = saved.join(F.broadcast(ends), ["topic", "prt"], "left")
     return joined.select(*LEDGER_KEY, "saved_offset", "start_offset", "end_offset",
                          (F.col("end_offset") - F.col("saved_offset")).alias("lag"))
 
