@@ -19,15 +19,19 @@ DEFAULT_NAME, DEFAULT_ROLE = "Unknown", "Missing"
 def build_vertices(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, name, role, is_default): one row per id of the vertex table or of an edge end.
 
-    A repeated vertex id keeps its least (name, role), nulls first.
+    A repeated vertex id keeps its least (name, role), nulls first. One
+    aggregation over vertex rows and edge ends does it all, without a join;
+    partial aggregation collapses hub ids before the shuffle.
     """
-    chosen = vertices.groupBy("id").agg(F.min(F.struct("name", "role")).alias("_a")).select(
-        "id", "_a.name", "_a.role", F.lit(False).alias("is_default"))
-    ends = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    missing = lookup_join(ends, chosen.select("id"), "id", "left_anti")
-    defaults = missing.select("id", F.lit(DEFAULT_NAME).alias("name"), F.lit(DEFAULT_ROLE).alias("role"),
-                              F.lit(True).alias("is_default"))
-    return chosen.unionByName(defaults)
+    attrs = vertices.select("id", F.struct("name", "role").alias("_a"), F.lit(0).alias("_edge_only"))
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("id")) \
+        .select("id", F.lit(None).cast("struct<name:string,role:string>").alias("_a"), F.lit(1).alias("_edge_only"))
+    merged = attrs.unionByName(ends).groupBy("id").agg(
+        F.min("_a").alias("_a"), (F.min("_edge_only") == 1).alias("is_default"))
+    return merged.select(
+        "id", F.when(F.col("is_default"), F.lit(DEFAULT_NAME)).otherwise(F.col("_a.name")).alias("name"),
+        F.when(F.col("is_default"), F.lit(DEFAULT_ROLE)).otherwise(F.col("_a.role")).alias("role"),
+        "is_default")
 
 
 def edge_list(edges: DataFrame) -> DataFrame:
