@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.llm.components import component_labels
@@ -130,15 +130,18 @@ def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
     # The centre has met all members, so a bucket of two documents is settled.
     mixed = sizes.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"),
                                         F.count("*").alias("components")).where("components > 1 and n > 2")
-    blocks = F.ceil(F.col("n") / BLOCK_DOCS)
-    dealt = placed.join(mixed, "bucket").withColumn("block", F.pmod(F.xxhash64("node"), blocks)) \
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-    answers = dealt.select("bucket", F.col("other").alias("asking"), F.col("block").alias("answering"),
-                           F.lit(False).alias("asks"), "node", "component")
-    asks = dealt.where("component != largest.component").select(
-        "bucket", F.col("block").alias("asking"), F.col("other").alias("answering"),
-        F.lit(True).alias("asks"), "node", "component")
-    return asks.unionByName(answers)
+    answering = F.ceil(F.col("n") / BLOCK_DOCS)
+    asking = F.ceil((F.col("n") - F.col("largest.n")) / BLOCK_DOCS)
+    place = F.xxhash64("node")
+
+    def dealt(rows: DataFrame, own: str, count: Column, other: str, others: Column, asks: bool) -> DataFrame:
+        every = F.explode(F.sequence(F.lit(0).cast("long"), others - 1))
+        return rows.select("bucket", F.pmod(place, count).alias(own), every.alias(other),
+                           F.lit(asks).alias("asks"), "node", "component")
+
+    members = placed.join(mixed, "bucket")
+    return dealt(members, "answering", answering, "asking", asking, False).unionByName(
+        dealt(members.where("component != largest.component"), "asking", asking, "answering", answering, True))
 
 
 def _links_in_block(n: int, percent: int):
