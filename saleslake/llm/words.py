@@ -93,12 +93,8 @@ def _block_end(raw: np.ndarray, begins: np.ndarray, begin: int) -> int:
     return len(raw)
 
 
-def hash_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and the number of words of each text.
-
-    ``lower`` treats A-Z as a-z. Null and blank texts have no words.
-    """
-    raw, begins = text_bytes(texts)
+def place_words(raw: np.ndarray, begins: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and the byte at which each begins, for the result of ``text_bytes``."""
     hashes, places, at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
     while at < len(raw):
         end = _block_end(raw, begins, at)
@@ -115,7 +111,17 @@ def hash_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nda
             hashes.append(mix(np.add.reduceat(values, starts) * inverses[starts]))
             places.append(starts + at)
         at = end
-    return np.concatenate(hashes), np.diff(np.searchsorted(np.concatenate(places), begins))
+    return np.concatenate(hashes), np.concatenate(places)
+
+
+def hash_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and the number of words of each text.
+
+    ``lower`` treats A-Z as a-z. Null and blank texts have no words.
+    """
+    raw, begins = text_bytes(texts)
+    hashes, places = place_words(raw, begins, lower)
+    return hashes, np.diff(np.searchsorted(places, begins))
 
 
 def shingles(hashes: np.ndarray, counts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
