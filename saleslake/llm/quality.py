@@ -30,7 +30,7 @@ SKIP = 255
 PRIOR_CHARS = 100
 # Share of trusted texts of a language that pass, and the margin on their perplexity.
 TRUSTED_SHARE = 0.99
-MARGIN = 1.1
+MARGIN = 1.25
 
 
 class Model(NamedTuple):
