@@ -162,7 +162,8 @@ def _fitted(docs: DataFrame, trusted: DataFrame) -> tuple[Model, DataFrame, Data
     """The model, the scores of all documents, and the limits of all languages, the null one for languages without trusted text."""
     texts = docs.select("doc_id", F.col("lang").cast("string"), F.col("text").cast("string"))
     trusted = trusted.select("doc_id").distinct()
-    model = train_model(texts.join(trusted, "doc_id", "left_semi"))
+    # Always a shuffle join: the list of trusted documents grows with the corpus.
+    model = train_model(texts.join(trusted.hint("merge"), "doc_id", "left_semi"))
     scores = stored(with_perplexity(texts, model, "perplexity").drop("text"), "perplexities")
     limits = language_limits(scores, trusted)
     return model, scores, stored(limits, "limits")
