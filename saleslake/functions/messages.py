@@ -8,7 +8,7 @@ single parse of the text into a VARIANT, so each message is parsed once:
   setting ``spark.sql.variant.allowDuplicateKeys`` for this);
 * a string member gives its decoded text, a JSON null gives null;
 * a number member gives its literal text as written (``12.50`` stays
-  ``12.50``), recovered from the raw text only for members that are numbers.
+  ``12.50``), from a second parse with the numbers in quotes.
 
 The parse runs in a one-row generator (:func:`with_parsed_members`) so that
 filters on the derived columns cannot be pushed below it and copy the parse.
@@ -40,7 +40,13 @@ _SENTINEL_JSON = '"\\u0000end"'
 # First three letters of the VARIANT type names of numbers (BIGINT, INT, SMALLINT,
 # TINYINT, DECIMAL, DOUBLE, FLOAT); no other type name starts with them.
 _NUMBER_TYPE_PREFIXES = ("BIG", "INT", "SMA", "TIN", "DEC", "DOU", "FLO")
-_JSON_NUMBER = r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
+# Text up to the next number outside of strings, and that number.
+_NEXT_NUMBER = r'\G((?:[^"0-9\-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+\-]*)'
+
+
+def quoted_numbers(value: Column) -> Column:
+    """The message as a VARIANT whose numbers are strings, as written; null when it is not JSON."""
+    return F.try_parse_json(F.regexp_replace(value, _NEXT_NUMBER, '$1"$2"'))
 
 
 def parse_wrapped(value: Column) -> Column:
@@ -84,8 +90,9 @@ def with_member_texts(df: DataFrame, fields: Iterable[str], members_col: str = "
     extraction.
     """
     names = list(fields)
-    texts = texts_for(F.col(members_col), F.col(value_col), names)
-    return df.select("*", F.inline(F.array(F.struct(*[texts[n].alias(n) for n in names]))))
+    quoted = df.select("*", F.inline(F.array(F.struct(quoted_numbers(F.col(value_col)).alias("_quoted")))))
+    texts = texts_for(F.col(members_col), F.col("_quoted"), names)
+    return quoted.select(*df.columns, F.inline(F.array(F.struct(*[texts[n].alias(n) for n in names]))))
 
 
 def _member(members: Column, name: str) -> Column:
@@ -99,26 +106,20 @@ def member_present(members: Column, name: str) -> Column:
     return _member(members, name).isNotNull()
 
 
-def member_text(members: Column, raw: Column, name: str) -> Column:
+def member_text(members: Column, quoted: Column, name: str) -> Column:
     """The member's value as text: decoded strings, literal numbers, null for JSON null.
 
+    ``quoted`` is the same message with its numbers as strings (:func:`quoted_numbers`).
     Nested objects and arrays give their JSON text.
     """
     member = _member(members, name)
     as_text = F.try_variant_get(member, "$", "string")
-    key = _json_key_pattern(name)
-    literals = F.regexp_extract_all(raw, F.lit(key + r"\s*:\s*" + _JSON_NUMBER), F.lit(1))
     is_number = F.substring(F.schema_of_variant(member), 1, 3).isin(*_NUMBER_TYPE_PREFIXES)
-    literal = F.when(F.size(literals) > 0, F.element_at(literals, -1)).otherwise(as_text)
+    literal = F.try_variant_get(_member(quoted, name), "$", "string")
     return F.when(member.isNull(), F.lit(None).cast("string")) \
         .when(is_number, literal).otherwise(as_text)
 
 
-def _json_key_pattern(name: str) -> str:
-    escaped = "".join("\\" + c if not c.isalnum() and c != "_" else c for c in name)
-    return r'(?<!\\)"' + escaped + '"'
-
-
 def has_keys(members: Column, fields: Sequence[str] = REQUIRED_FIELDS) -> Column:
     """Every listed member is present; false for a non-object or an empty list."""
     if not fields:
@@ -145,6 +146,6 @@ def has_values(texts: dict[str, Column], members: Column,
     return members.isNotNull() & cond
 
 
-def texts_for(members: Column, raw: Column, fields: Iterable[str]) -> dict[str, Column]:
+def texts_for(members: Column, quoted: Column, fields: Iterable[str]) -> dict[str, Column]:
     """Text columns of the named members (see :func:`member_text`)."""
-    return {name: member_text(members, raw, name) for name in fields}
+    return {name: member_text(members, quoted, name) for name in fields}

@@ -19,8 +19,10 @@ MIN_EPOCH_MS = -62135596800000
 MAX_EPOCH_MS = 253402300799999
 # Orders paying less than this are dropped (inclusive threshold).
 MIN_PAY_AMOUNT = 10
-# Exact type used for comparisons before rounding.
+# Exact type of amounts before rounding.
 _EXACT = "decimal(38,18)"
+# Small amounts keep twice the places when they are compared; larger ones don't fit and need no more than a double.
+_COMPARED = "decimal(38,36)"
 
 
 def is_decimal_text(text: Column) -> Column:
@@ -30,9 +32,9 @@ def is_decimal_text(text: Column) -> Column:
 
 def at_least(text: Column, threshold: float = MIN_PAY_AMOUNT) -> Column:
     """True when the decimal ``text`` is at least ``threshold``, compared unrounded."""
-    exact = text.try_cast(_EXACT)
     return is_decimal_text(text) & F.coalesce(
-        exact >= F.lit(threshold).cast(_EXACT),
+        text.try_cast(_COMPARED) >= F.lit(threshold).try_cast(_COMPARED),
+        text.try_cast(_EXACT) >= F.lit(threshold).cast(_EXACT),
         text.try_cast("double") >= F.lit(float(threshold)),
         F.lit(False))
 

@@ -14,9 +14,10 @@ def plan_text(df):
     return buf.getvalue()
 
 
-def test_each_message_is_parsed_once(spark, small):
+def test_each_message_is_parsed_once_for_members_and_once_for_numbers(spark, small):
     text = plan_text(P.hourly_city_sales(spark, small))
-    assert text.count("parseJson") == 1
+    assert text.count("parseJson") == 2
+    assert len(re.findall(r"parseJson\(concat\(", text)) == len(re.findall(r"parseJson\(regexp_replace\(", text)) == 1
 
 
 def test_log_scan_reads_only_needed_columns(spark, small):
