@@ -36,10 +36,14 @@ def kafka_partitions(spark: SparkSession, servers: str, topic: str, partitions:
             .option("startingOffsets", "earliest").load().select(*_log_columns()))
 
 
-def starting_offsets_json(saved: DataFrame, topic: str) -> str:
+def starting_offsets_json(saved: DataFrame, topic: str, partitions: Sequence[int] = (), reset: str = "earliest") -> str:
     """The ``startingOffsets`` JSON for the (prt, offset) rows of one topic's saved positions.
 
-    The saved table has one row per partition, so it is small by construction.
+    Kafka needs every partition of the topic: those of ``partitions`` without a
+    saved position start by ``reset``, 'earliest' or 'latest'. Of repeated
+    positions the greatest counts. The table has a row per partition, so it is small.
     """
-    pairs = ",".join(f'"{r.prt}":{r.offset}' for r in saved.select("prt", "offset").collect())
+    offsets = dict.fromkeys(partitions, {"earliest": -2, "latest": -1}[reset])
+    offsets |= {r.prt: r.offset for r in saved.groupBy("prt").agg(F.max("offset").alias("offset")).collect()}
+    pairs = ",".join(f'"{prt}":{offset}' for prt, offset in sorted(offsets.items()))
     return "{" + f'"{topic}":' + "{" + pairs + "}}"
