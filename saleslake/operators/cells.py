@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from saleslake.operators.joins import lookup_join
 from saleslake.operators.positions import with_positions
 
 CELL = ("row_key", "family", "qualifier")
@@ -56,7 +55,7 @@ def upsert_cells(cells: DataFrame, puts: DataFrame) -> DataFrame:
 
 def get_rows(cells: DataFrame, keys: DataFrame) -> DataFrame:
     """Current cells of every row whose key is in ``keys`` (one column ``row_key``)."""
-    return lookup_join(current_cells(cells), keys.select("row_key").distinct(), "row_key", "left_semi")
+    return current_cells(cells).join(keys.select("row_key").distinct(), "row_key", "left_semi")
 
 
 def scan_cells(cells: DataFrame) -> DataFrame:
@@ -92,7 +91,7 @@ def row_maps(cells: DataFrame, keys: DataFrame, family: str = "colFmly",
     current = current_cells(chosen)
     maps = current.groupBy(F.col("row_key").alias(key_col)).agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("qualifier", "value")))).alias("_m"))
-    joined = lookup_join(keys.select(key_col).distinct(), maps, key_col, "left")
+    joined = keys.select(key_col).distinct().join(maps, key_col, "left")
     empty = F.create_map().cast("map<string,string>")
     return joined.select(key_col, F.coalesce(F.col("_m"), empty).alias("cells"))
 

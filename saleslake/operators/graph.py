@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saleslake.operators.joins import lookup_join
 from saleslake.session import work_root
 
 DEFAULT_NAME, DEFAULT_ROLE = "Unknown", "Missing"
@@ -51,7 +50,7 @@ def triplets(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     built = build_vertices(vertices, edges).checkpoint(eager=True)
     src = built.select(F.col("id").alias("src"), F.col("name").alias("src_name"), F.col("role").alias("src_role"))
     dst = built.select(F.col("id").alias("dst"), F.col("name").alias("dst_name"), F.col("role").alias("dst_role"))
-    joined = lookup_join(lookup_join(edge_list(edges), src, "src", "inner"), dst, "dst", "inner")
+    joined = edge_list(edges).join(src, "src").join(dst, "dst")
     text = F.format_string("%s (%s) -- %s --> %s (%s)", "src_name", "src_role", "label", "dst_name", "dst_role")
     return joined.select("src", "dst", "label", "src_name", "src_role", "dst_name", "dst_role", text.alias("text"))
 

@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saleslake.operators.joins import lookup_join
 from saleslake.operators.orders import POSITION, distinct_records
 
 LEDGER_KEY = ("topic", "groupid", "prt")
@@ -95,7 +94,7 @@ def resume_from_ledger(ledger: DataFrame, log: DataFrame, groupid: str = "sales_
     saved = read_offset_ledger(ledger, topic, groupid).select(F.col("prt").alias("partition"),
                                                              F.col("offset").alias("_saved"))
     rows = distinct_records(log.where(F.col("topic") == topic).select(*POSITION, "key", "value"))
-    joined = lookup_join(rows, saved, "partition", "left")
+    joined = rows.join(saved, "partition", "left")
     keep = F.when(F.col("_saved").isNotNull(), F.col("offset") >= F.col("_saved")) \
         .otherwise(F.lit(reset == "earliest"))
     return joined.where(keep).select(*POSITION, "key", "value")

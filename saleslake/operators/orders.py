@@ -25,8 +25,6 @@ from pyspark.sql import functions as F
 from saleslake.functions import messages as M
 from saleslake.functions import values as V
 from saleslake.functions.dates import quarter_begin
-from saleslake.operators.joins import lookup_join
-from saleslake.sources.tables import spread
 
 POSITION = ("topic", "partition", "offset")
 REASONS = ("bad_json", "missing_key", "bad_value", "bad_amount", "below_min", "bad_time")
@@ -56,7 +54,7 @@ def parse_orders(log: DataFrame, min_amount: float = V.MIN_PAY_AMOUNT,
     ``amount`` (pay_amount rounded half up to DECIMAL(18,2)), ``event_ms``
     and ``event_ts`` (from the time member, UTC).
     """
-    base = spread(log.select(*POSITION, "key", "value", "timestamp"))
+    base = log.select(*POSITION, "key", "value", "timestamp")
     parsed = M.with_parsed_members(base, "value", "members")
     members = F.col("members")
     extra = [n for n in required if n not in M.ORDER_FIELDS]
@@ -90,20 +88,20 @@ def clean_orders(log: DataFrame) -> DataFrame:
 
 def is_json_object(log: DataFrame) -> DataFrame:
     """Per distinct record: whether its value is standard JSON text for exactly one object."""
-    parsed = M.with_parsed_members(spread(log.select(*POSITION, "value")), "value", "members")
+    parsed = M.with_parsed_members(log.select(*POSITION, "value"), "value", "members")
     return distinct_records(parsed.select(*POSITION, F.col("members").isNotNull().alias("is_object")))
 
 
 def has_required_keys(log: DataFrame, fields: Sequence[str] = M.REQUIRED_FIELDS) -> DataFrame:
     """Per distinct record: whether it is an object holding every listed member (JSON null counts)."""
-    parsed = M.with_parsed_members(spread(log.select(*POSITION, "value")), "value", "members")
+    parsed = M.with_parsed_members(log.select(*POSITION, "value"), "value", "members")
     return distinct_records(parsed.select(
         *POSITION, M.has_keys(F.col("members"), list(fields)).alias("has_keys")))
 
 
 def has_required_values(log: DataFrame, fields: Sequence[str] = M.REQUIRED_FIELDS) -> DataFrame:
     """Per distinct record: whether every listed member holds a value other than null, '' or '-'."""
-    parsed = M.with_parsed_members(spread(log.select(*POSITION, "value")), "value", "members")
+    parsed = M.with_parsed_members(log.select(*POSITION, "value"), "value", "members")
     named = M.with_member_texts(parsed, list(dict.fromkeys(fields)))
     texts = {name: F.col(name) for name in fields}
     return distinct_records(named.select(
@@ -112,7 +110,7 @@ def has_required_values(log: DataFrame, fields: Sequence[str] = M.REQUIRED_FIELD
 
 def meets_min_amount(log: DataFrame, min_amount: float = V.MIN_PAY_AMOUNT) -> DataFrame:
     """pay_amount text and whether it is a finite number of at least ``min_amount``; objects only."""
-    parsed = M.with_parsed_members(spread(log.select(*POSITION, "value")), "value", "members")
+    parsed = M.with_parsed_members(log.select(*POSITION, "value"), "value", "members")
     named = M.with_member_texts(parsed.where(F.col("members").isNotNull()), ["pay_amount"])
     rows = named.select(*POSITION, "pay_amount")
     return distinct_records(rows.select(
@@ -175,7 +173,7 @@ def enrich_city(orders: DataFrame, names: DataFrame) -> DataFrame:
     unique by code, so the left join neither adds nor drops orders.
     """
     lookup = names.select("city_code", "dim_name", F.lit(True).alias("_hit"))
-    joined = lookup_join(orders, lookup, "city_code", "left")
+    joined = orders.join(lookup, "city_code", "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     return joined.withColumn("city_name", F.when(hit, F.col("dim_name")).otherwise(F.col("city_name"))) \
         .withColumn("dim_hit", hit).drop("_hit", "dim_name")
@@ -192,7 +190,7 @@ def city_lookup_misses(log: DataFrame, cells: DataFrame) -> DataFrame:
     known = (cells.where((F.col("family") == CITY_FAMILY) & (F.col("qualifier") == CITY_NAME_QUALIFIER))
              .select(F.col("row_key").alias("city_code")).distinct())
     rows = distinct_records(accepted_orders(log).select(*POSITION, "city_code", "city_name"))
-    missing = lookup_join(rows, known, "city_code", "left_anti")
+    missing = rows.join(known, "city_code", "left_anti")
     return missing.groupBy("city_code").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count(F.when(F.col("city_name").isNull(), F.lit(1))).alias("without_name"))
@@ -284,7 +282,7 @@ def duplicate_orders(log: DataFrame) -> DataFrame:
     greatest message text per id come from one partial aggregate, so the log
     is parsed once.
     """
-    parsed = M.with_parsed_members(spread(log.select(*POSITION, "value", "timestamp")), "value", "members")
+    parsed = M.with_parsed_members(log.select(*POSITION, "value", "timestamp"), "value", "members")
     ids = M.with_member_texts(parsed.where(F.col("members").isNotNull()), ["id"]).select(
         *POSITION, "value", "timestamp", "id")
     rows = distinct_records(ids.where(F.col("id").isNotNull()))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from saleslake import session as S
 from saleslake.operators import graph as G
+from saleslake.sinks.files import print_lines
 from saleslake.sources.tables import read_table
 
 
@@ -49,8 +51,8 @@ def in_degrees(spark: SparkSession, folder: str) -> DataFrame:
     return G.in_degrees(_tables(spark, folder)[1])
 
 
-def graph_demo(spark: SparkSession, folder: str, show_rows: int = 20) -> DataFrame:
-    """Build the graph and print a preview of each view; returns the triplet lines.
+def graph_demo(spark: SparkSession, folder: str, echo: bool = True) -> DataFrame:
+    """Build the graph and print each view from the tasks that hold it; returns the triplet lines.
 
     The vertex table is checkpointed once, so every printed view reuses it.
     """
@@ -60,12 +62,12 @@ def graph_demo(spark: SparkSession, folder: str, show_rows: int = 20) -> DataFra
     views = {"vertices": built, "edges": G.edge_list(edges), "upper-cased vertices": G.map_vertices(built),
              "degrees": G.degrees(edges), "out-degrees": G.out_degrees(edges)}
     lines = G.triplets(vertices, edges).select("src", "dst", "text")
-    if show_rows:
+    if echo:
         for title, view in views.items():
             print(title)
-            view.show(show_rows, truncate=False)
+            print_lines(view.select(F.to_json(F.struct("*")).alias("line")))
         print("triplets")
-        lines.select("text").show(show_rows, truncate=False)
+        print_lines(lines.select(F.col("text").alias("line")))
     return lines
 
 

@@ -35,10 +35,10 @@ def read_stream_table(spark: SparkSession, folder: str, name: str, schema: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` of ``folder`` as a stream.
 
-    The folder is watched for files named ``<name>.parquet``; the schema is
-    fixed, never inferred.
+    The table may be one file or a folder of part files; the pattern in the
+    path makes the file source accept both. The schema is fixed, never inferred.
     """
-    return read_stream_folder(spark, folder, schema, f"{name}.parquet", max_files_per_trigger)
+    return read_stream_folder(spark, os.path.join(folder, f"{name}.parque[t]"), schema, "*.parquet", max_files_per_trigger)
 
 
 def read_stream_folder(spark: SparkSession, folder: str, schema: str, glob: str = "*.parquet",
@@ -48,19 +48,3 @@ def read_stream_folder(spark: SparkSession, folder: str, schema: str, glob: str
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread ``df`` over the cluster when its scan has fewer splits than cores.
-
-    CPU-heavy per-row work (parsing JSON text) on a table of a few large
-    row groups would otherwise run on a few cores. A large table already
-    has many more splits than cores and is returned unchanged, so no
-    shuffle is added at scale. Streaming inputs are returned unchanged.
-    """
-    if df.isStreaming:
-        return df
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)

@@ -9,16 +9,11 @@ from pyspark.sql import functions as F
 
 from saleslake import session as S
 from saleslake.operators import log as L
-from saleslake.operators.joins import lookup_join
 from saleslake.operators.orders import POSITION
 from saleslake.sources.tables import LEDGER_SCHEMA, read_table
 from saleslake.sinks.files import print_lines
 from saleslake.streaming import runner as R
-from saleslake.streaming.orders import COPY_HORIZON, log_stream
-
-
-def _distinct_stream(stream: DataFrame) -> DataFrame:
-    return stream.withWatermark("timestamp", COPY_HORIZON).dropDuplicatesWithinWatermark(list(POSITION))
+from saleslake.streaming.orders import log_stream
 
 
 def _console_line() -> F.Column:
@@ -35,15 +30,16 @@ def start_committed_reader(stream: DataFrame, target: str, checkpoint: str, echo
     restarted reader continue after the last committed batch.
     """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = batch.dropDuplicates(POSITION).persist()
         if echo:
             print_lines(batch.select(_console_line().alias("line")))
+        R.write_batch(batch.select(*POSITION), os.path.join(target, "positions"), batch_id)
         commits = batch.groupBy("topic", "partition").agg(
             (F.max("offset") + 1).alias("committed_offset"), F.count(F.lit(1)).alias("records"))
         R.write_batch(commits, os.path.join(target, "commits"), batch_id)
         batch.unpersist()
 
-    writer = _distinct_stream(stream).writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
@@ -53,10 +49,9 @@ def committed_log_reader(spark: SparkSession, folder: str, target: str | None =
     target = target or S.work_dir(spark, "committed_log_reader")
     stream = log_stream(spark, folder)
     R.run_available(lambda: start_committed_reader(stream, target, os.path.join(target, "checkpoint"), echo))
-    commits = R.read_batches(spark, os.path.join(target, "commits"),
-                             "topic STRING, partition INT, committed_offset BIGINT, records BIGINT")
-    return commits.groupBy("topic", "partition").agg(F.max("committed_offset").alias("committed_offset"),
-                                                     F.sum("records").alias("records"))
+    read = R.read_batches(spark, os.path.join(target, "positions"), "topic STRING, partition INT, offset BIGINT")
+    return read.select(*POSITION).distinct().groupBy("topic", "partition").agg(
+        (F.max("offset") + 1).alias("committed_offset"), F.count("*").alias("records"))
 
 
 # ---------------------------------------------------------------- ledger reader
@@ -74,13 +69,13 @@ def start_ledger_reader(stream: DataFrame, ledger: DataFrame, target: str, check
     saved = L.read_offset_ledger(ledger, topic, groupid).select(F.col("prt").alias("partition"),
                                                               F.col("offset").alias("_saved"))
     rows = stream.where(F.col("topic") == topic)
-    joined = lookup_join(rows, saved, "partition", "left")
+    joined = rows.join(saved, "partition", "left")
     keep = F.when(F.col("_saved").isNotNull(), F.col("offset") >= F.col("_saved")) \
         .otherwise(F.lit(reset == "earliest"))
-    selected = _distinct_stream(joined.where(keep).drop("_saved"))
+    selected = joined.where(keep).drop("_saved")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = batch.dropDuplicates(POSITION).persist()
         count = batch.count()
         if count:
             if echo:
@@ -94,9 +89,8 @@ def start_ledger_reader(stream: DataFrame, ledger: DataFrame, target: str, check
 
 
 def current_ledger(ledger: DataFrame, updates: DataFrame) -> DataFrame:
-    """The ledger with the newest saved update per key replacing older entries."""
-    newest = R.latest_per_key(updates, list(L.LEDGER_KEY), ["offset"])
-    return L.replace_entries(ledger, newest)
+    """The ledger with the greatest saved update per key replacing older entries, whatever order batches came in."""
+    return L.replace_entries(ledger, updates.groupBy(*L.LEDGER_KEY).agg(F.max("offset").alias("offset")))
 
 
 def ledger_offset_reader(spark: SparkSession, folder: str, groupid: str = "sales_live",
@@ -119,21 +113,33 @@ def ledger_offset_reader(spark: SparkSession, folder: str, groupid: str = "sales
 
 def start_arrival_counts(stream: DataFrame, target: str, checkpoint: str, length_ms: int = 180_000,
                          slide_ms: int = 60_000, echo: bool = True, available_now: bool = True):
-    """Count distinct records per sliding arrival window; updated counts are printed and saved."""
-    w = F.window("timestamp", f"{int(length_ms)} milliseconds", f"{int(slide_ms)} milliseconds")
-    counts = (_distinct_stream(stream).groupBy(w.alias("w")).agg(F.count(F.lit(1)).alias("records"))
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "records"))
+    """Count distinct records per sliding arrival window; updated counts are printed and saved.
+
+    Every batch saves the positions it read and counts the windows it touched
+    anew from all saved positions, so copies and late records are counted right.
+    """
+    window = F.window("timestamp", f"{int(length_ms)} milliseconds", f"{int(slide_ms)} milliseconds").alias("w")
+    reach = F.expr(f"INTERVAL {int(length_ms)} MILLISECONDS")
+    seen_dir = os.path.join(target, "positions")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        if echo:
-            print_lines(batch.select(F.format_string("%s %d", F.col("window_start").cast("string"),
-                                                     F.col("records")).alias("line")))
-        R.write_batch(batch, os.path.join(target, "counts"), batch_id)
-        batch.unpersist()
+        rows = batch.select(*POSITION, "timestamp").dropDuplicates(POSITION).persist()
+        R.write_batch(rows, seen_dir, batch_id)
+        first, last = rows.agg(F.min("timestamp"), F.max("timestamp")).first()
+        if first is not None:
+            seen = R.read_batches(batch.sparkSession, seen_dir) \
+                .where((F.col("timestamp") >= F.lit(first) - reach) & (F.col("timestamp") <= F.lit(last) + reach)) \
+                .dropDuplicates(POSITION)
+            touched = rows.select(window).distinct()
+            counts = seen.groupBy(window).agg(F.count("*").alias("records")).join(touched, "w", "left_semi").select(
+                F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "records")
+            R.write_batch(counts, os.path.join(target, "counts"), batch_id)
+            if echo:
+                print_lines(R.read_batch(batch.sparkSession, os.path.join(target, "counts"), batch_id).select(
+                    F.format_string("%s %d", F.col("window_start").cast("string"), F.col("records")).alias("line")))
+        rows.unpersist()
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(each_batch) \
-        .option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 

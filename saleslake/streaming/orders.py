@@ -8,10 +8,8 @@ from the same checkpoint neither loses nor repeats records.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,46 +17,22 @@ from saleslake import session as S
 from saleslake.functions.messages import ORDER_FIELDS
 from saleslake.operators import cells as C
 from saleslake.operators import orders as O
-from saleslake.operators.joins import lookup_join
 from saleslake.sources.tables import (CELL_SCHEMA, LOG_SCHEMA, read_stream_folder, read_stream_table,
                                       read_table)
 from saleslake.streaming import runner as R
 
-# Copies of a record share its arrival time; copies further apart than this
-# are not recognised as copies by the streaming jobs.
-COPY_HORIZON = "3 hours"
 # An hour's total stops changing this long after the greatest event time seen.
 SALES_LATENESS = "70 minutes"
 SALES_FAMILY, SALES_QUALIFIER = "cf", "sumAmount"
 
 
 def log_stream(spark: SparkSession, folder: str, staged: bool = False,
-               max_files_per_trigger: int | None = None, spread_to: int | str | None = "auto") -> DataFrame:
-    """The order log as a stream: the table in ``folder``, or a staged replay folder.
-
-    ``spread_to`` decides whether each micro-batch is spread over more tasks
-    before the JSON work (one extra shuffle): ``"auto"`` does so only when a
-    batch scan of the same files has fewer splits than the session has cores
-    (a few large files), a number spreads to that many tasks, None never.
-    A landing folder of many files, or a Kafka source with ``minPartitions``,
-    already gives many tasks and is left as it is.
-    """
+               max_files_per_trigger: int | None = None) -> DataFrame:
+    """The order log as a stream: the table in ``folder``, or a staged replay folder."""
     S.prepare(spark)
     if staged:
-        stream = read_stream_folder(spark, folder, LOG_SCHEMA, "*.parquet", max_files_per_trigger)
-    else:
-        stream = read_stream_table(spark, folder, "order_log", LOG_SCHEMA, max_files_per_trigger)
-    cores = spark.sparkContext.defaultParallelism
-    if spread_to == "auto":
-        try:
-            sample = spark.read.schema(LOG_SCHEMA).parquet(folder) if staged \
-                else read_table(spark, folder, "order_log")
-            spread_to = cores if sample.rdd.getNumPartitions() < cores else None
-        except AnalysisException:
-            spread_to = None
-    if spread_to is None:
-        return stream
-    return stream.repartition(int(spread_to) or cores)
+        return read_stream_folder(spark, folder, LOG_SCHEMA, "*.parquet", max_files_per_trigger)
+    return read_stream_table(spark, folder, "order_log", LOG_SCHEMA, max_files_per_trigger)
 
 
 def stage_log(spark: SparkSession, folder: str, files: int, target: str | None = None) -> str:
@@ -71,7 +45,10 @@ def stage_log(spark: SparkSession, folder: str, files: int, target: str | None =
 
 def start_read_topic(stream: DataFrame, target: str, checkpoint: str, starting: str = "earliest",
                      available_now: bool = True):
-    """Copy distinct log records to ``target``; 'latest' skips records that arrived before the start.
+    """Copy log records to ``target``; 'latest' skips records that arrived before the job's first start.
+
+    Copies of a record are removed within each batch; readers of ``target``
+    remove those of different batches by position, however late they arrive.
 
     With a Kafka source, pass ``startingOffsets`` to the reader instead
     (:func:`saleslake.sources.topic.kafka_log_stream`).
@@ -80,10 +57,10 @@ def start_read_topic(stream: DataFrame, target: str, checkpoint: str, starting:
         raise ValueError("starting must be 'earliest' or 'latest'")
     rows = stream
     if starting == "latest":
-        started = dt.datetime.now(dt.timezone.utc)
+        started = R.first_start(stream.sparkSession, checkpoint + "-start")
         rows = rows.where(F.col("timestamp") > F.lit(started))
-    deduped = rows.withWatermark("timestamp", COPY_HORIZON).dropDuplicatesWithinWatermark(list(O.POSITION))
-    writer = deduped.writeStream.foreachBatch(R.batch_sink(target)).option("checkpointLocation", checkpoint)
+    writer = rows.writeStream.foreachBatch(R.batch_sink(target, lambda batch, _: batch.dropDuplicates(O.POSITION))) \
+        .option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
@@ -95,7 +72,7 @@ def read_topic(spark: SparkSession, folder: str, starting: str = "earliest",
     R.run_available(lambda: start_read_topic(stream, os.path.join(target, "out"),
                                              os.path.join(target, "checkpoint"), starting))
     out = R.read_batches(spark, os.path.join(target, "out"), LOG_SCHEMA)
-    return out.select("key", "value", "topic", "partition", "offset", "timestamp")
+    return out.select("key", "value", "topic", "partition", "offset", "timestamp").dropDuplicates(O.POSITION)
 
 
 # ---------------------------------------------------------------- cleaning
@@ -108,10 +85,9 @@ def start_clean_orders(stream: DataFrame, cells_folder: str, target: str, checkp
     dimension is reread for every batch, so name changes apply to later orders.
     """
     parsed = O.parse_orders(stream).drop("members")
-    deduped = parsed.withWatermark("timestamp", COPY_HORIZON).dropDuplicatesWithinWatermark(list(O.POSITION))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = batch.drop("key", "value").dropDuplicates(O.POSITION).persist()
         spark = batch.sparkSession
         rejected = batch.where(F.col("reject_reason").isNotNull()).select(*O.POSITION, "reject_reason")
         R.write_batch(rejected, os.path.join(target, "quarantine"), batch_id)
@@ -123,7 +99,7 @@ def start_clean_orders(stream: DataFrame, cells_folder: str, target: str, checkp
         R.write_batch(published, os.path.join(target, "published"), batch_id)
         batch.unpersist()
 
-    writer = deduped.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    writer = parsed.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
@@ -140,7 +116,17 @@ def clean_order_stream(spark: SparkSession, folder: str, target: str | None = No
     R.run_available(lambda: start_clean_orders(stream, folder, target, os.path.join(target, "checkpoint")))
     published = R.read_batches(spark, os.path.join(target, "published"))
     fields = [f for f in ORDER_FIELDS if f not in ("pay_amount", "time")]
-    return published.select(*O.POSITION, *fields, "amount", "event_ts")
+    return published.select(*O.POSITION, *fields, "amount", "event_ts").dropDuplicates(O.POSITION)
+
+
+def order_quarantine(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Run the cleaning stream over the whole log; returns the rejected records with their reason."""
+    target = target or S.work_dir(spark, "order_quarantine")
+    stream = log_stream(spark, folder)
+    R.run_available(lambda: start_clean_orders(stream, folder, target, os.path.join(target, "checkpoint")))
+    rejected = R.read_batches(spark, os.path.join(target, "quarantine"),
+                              "topic STRING, partition INT, offset BIGINT, reject_reason STRING")
+    return rejected.select(*O.POSITION, "reject_reason").dropDuplicates(O.POSITION)
 
 
 # ---------------------------------------------------------------- live sales
@@ -178,14 +164,14 @@ def start_live_sales(stream: DataFrame, target: str, checkpoint: str, available_
             touched.unpersist()
             batch.unpersist()
             return
-        facts.repartition("day").write.mode("append").partitionBy("day", "batch_id", "attempt") \
+        facts.write.mode("append").partitionBy("day", "batch_id", "attempt") \
             .parquet(facts_dir)
         stored = spark.read.option("basePath", facts_dir) \
             .parquet(*[os.path.join(facts_dir, f"day={d}") for d in days]) \
             .withColumn("attempt", F.col("attempt").cast("string"))
         newest = stored.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-        current = stored.join(F.broadcast(newest), ["batch_id", "attempt"], "left_semi")
-        relevant = lookup_join(current, touched.drop("day"), ["hour", "city_code"], "left_semi")
+        current = stored.join(newest, ["batch_id", "attempt"], "left_semi")
+        relevant = current.join(touched.drop("day"), ["hour", "city_code"], "left_semi")
         totals = O.distinct_records(relevant.select("hour", "city_code", *O.POSITION, "amount")) \
             .groupBy("hour", "city_code").agg(F.sum("amount").alias("s"))
         cells = totals.select(O.hour_key(F.col("hour"), F.col("city_code")).alias("row_key"),
