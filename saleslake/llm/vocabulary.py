@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-# Words remembered by a task; a full memory starts anew.
+# Words remembered by a Python worker over all its tasks; a full memory starts anew.
 REMEMBERED = 500_000
 WORD_START = "▁"
 # What an unknown character costs below the worst piece.
@@ -42,6 +43,7 @@ class WordMemory(dict):
         self.update(zip(unknown, self.compute(unknown), strict=True))
 
 
+@lru_cache(maxsize=1)
 def id_memory(path: str) -> WordMemory:
     """Token ids of each word as little-endian 32-bit numbers, from a tokenizer file."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -94,6 +96,7 @@ def piece_counter(pieces: list[tuple[str, float]]) -> Callable[[str], int]:
     return count
 
 
+@lru_cache(maxsize=1)
 def count_memory(path: str) -> WordMemory:
     """Number of unigram pieces of each word, the word start included."""
     count = piece_counter(unigram_pieces(path))
