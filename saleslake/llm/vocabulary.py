@@ -7,18 +7,23 @@ turn, so a task needs a tokenizer only for words it has not met lately.
 from __future__ import annotations
 
 import os
+import re
+import struct
 from collections.abc import Callable
 
 import ahocorasick
 import numpy as np
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 # Words remembered by a task; a full memory starts anew.
 REMEMBERED = 500_000
 WORD_START = "▁"
 # What an unknown character costs below the worst piece.
 UNKNOWN_PENALTY = 10.0
+# Western European letters, then ASCII punctuation.
+LETTERS_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 
 
 def tokenizer_file(name: str) -> str:
@@ -43,13 +48,36 @@ class WordMemory(dict):
 
 
 def id_memory(path: str) -> WordMemory:
-    """Token ids of each word as little-endian 32-bit numbers, from a tokenizer file."""
+    """Token ids of each word as little-endian 32-bit numbers, from a tokenizer file.
+
+    The file must hold a byte-level model that lower-cases texts and splits them
+    at white space and between letters and punctuation. Most words are letters
+    with punctuation after them. Their lower-cased letters recur far more often
+    than the words, and go to the model without being normalised and split again.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
+    letter_model = Tokenizer(tokenizer.model)
+    letter_model.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+    letters: dict[str, bytes] = {}
+    others: dict[str, bytes] = {}
+
+    def learn(model: Tokenizer, known: dict[str, bytes], parts: set[str]) -> None:
+        if len(known) + len(parts) > REMEMBERED:
+            known.clear()
+        new = list(parts.difference(known))
+        for part, encoded in zip(new, model.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            ids = encoded.ids
+            known[part] = struct.pack(f"<{len(ids)}I", *ids)
 
     def compute(words: list[bytes]) -> list[bytes]:
-        encoded = tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
+        parts = []
+        for word in map(bytes.decode, words):
+            match = LETTERS_AND_MARKS.fullmatch(word)
+            parts.append((match[1].lower(), match[2]) if match else ("", word))
+        learn(letter_model, letters, {core for core, _ in parts})
+        learn(tokenizer, others, {rest for _, rest in parts})
+        return [letters[core] + others[rest] for core, rest in parts]
     return WordMemory(compute)
 
 

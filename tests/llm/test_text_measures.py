@@ -1,4 +1,5 @@
 import math
+import random
 import re
 import zlib
 from collections import Counter
@@ -14,7 +15,7 @@ from saleslake.llm.packing import best_fit_plan, pack_documents
 from saleslake.llm.quality import classify_quality, keep_quality
 from saleslake.llm.rules import apply_quality_rules
 from saleslake.llm.tokencount import count_tokens
-from saleslake.llm.vocabulary import piece_counter, tokenizer_file, unigram_pieces
+from saleslake.llm.vocabulary import id_memory, piece_counter, tokenizer_file, unigram_pieces
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 
@@ -91,6 +92,17 @@ def test_token_counts_of_documents(documents, odd_texts):
     assert got == {i: (len(w), sum(len(tokenizer.encode("▁" + x).ids) for x in w)) for i, w in words.items()}
 
 
+def test_word_ids_match_the_tokenizer():
+    """Made-up words of letters, marks, digits, combining accents and letters that change length in lower case."""
+    path = tokenizer_file("word_bpe_49k.json")
+    tokenizer, draw = Tokenizer.from_file(path), random.Random(2)
+    words = ["".join(draw.choices("aBéÉ'sST.,<|>_1²\u0301ΣHß\u0331-İK日", k=draw.randint(1, 9))) for _ in range(5000)]
+    words += ["<|endoftext|>", "<|ENDOFTEXT|>.", "a<|endoftext|>", "dogs'", "DOG'S!", "12.5%", "\x85", "x\x00."]
+    got = id_memory(path).compute([w.encode() for w in words])
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [
+        tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+
+
 def test_packing_is_a_tight_exact_round_trip(documents, odd_texts):
     path, capacity = tokenizer_file("word_bpe_49k.json"), 128
     tokenizer = Tokenizer.from_file(path)
