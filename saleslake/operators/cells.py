@@ -32,6 +32,20 @@ def ensure_table(spark, name: str, location: str | None = None) -> None:
               f"value STRING, version BIGINT) USING parquet{where}")
 
 
+def ensure_tables(spark, names: Sequence[str]) -> DataFrame:
+    """Create those of the cell tables that are absent.
+
+    Returns one row per distinct name: table_name, created (by this call) and
+    records, the table's number of rows. Existing tables stay as they are.
+    """
+    report = []
+    for name in dict.fromkeys(names):
+        created = not table_exists(spark, name)
+        ensure_table(spark, name)
+        report.append((name, created, spark.table(name).count()))
+    return spark.createDataFrame(report, "table_name STRING, created BOOLEAN, records BIGINT")
+
+
 def current_cells(cells: DataFrame) -> DataFrame:
     """The newest version of every cell; exact repeats collapse to one row."""
     latest = cells.groupBy(*CELL).agg(F.max_by(F.struct("value", "version"), "version").alias("_c"))

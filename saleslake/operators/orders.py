@@ -179,9 +179,13 @@ def enrich_city(orders: DataFrame, names: DataFrame) -> DataFrame:
         .withColumn("dim_hit", hit).drop("_hit", "dim_name")
 
 
-def enriched_orders(log: DataFrame, cells: DataFrame) -> DataFrame:
-    """Distinct accepted orders with city names from the dimension."""
-    rows = distinct_records(accepted_orders(log).select(*POSITION, *M.ORDER_FIELDS, "amount", "event_ts"))
+def enriched_orders(log: DataFrame, cells: DataFrame,
+                    columns: Sequence[str] = (*M.ORDER_FIELDS, "amount", "event_ts")) -> DataFrame:
+    """Distinct accepted orders with city names from the dimension.
+
+    Only the position and ``columns`` are kept and shuffled; they must hold city_code and city_name.
+    """
+    rows = distinct_records(accepted_orders(log).select(*POSITION, *columns))
     return enrich_city(rows, latest_city_names(cells))
 
 
@@ -279,15 +283,15 @@ def duplicate_orders(log: DataFrame) -> DataFrame:
     """Order ids found in two or more distinct records, with arrival span and sameness.
 
     One pass over the parsed log: counts, arrival bounds and the least and
-    greatest message text per id come from one partial aggregate, so the log
-    is parsed once.
+    greatest digest of the message text per id come from one partial aggregate,
+    so the log is parsed once and no message text is shuffled.
     """
     parsed = M.with_parsed_members(log.select(*POSITION, "value", "timestamp"), "value", "members")
     ids = M.with_member_texts(parsed.where(F.col("members").isNotNull()), ["id"]).select(
-        *POSITION, "value", "timestamp", "id")
+        *POSITION, F.sha2("value", 256).alias("digest"), "timestamp", "id")
     rows = distinct_records(ids.where(F.col("id").isNotNull()))
     grouped = rows.groupBy("id").agg(
         F.count(F.lit(1)).alias("records"), F.min("timestamp").alias("first_arrival"),
         F.max("timestamp").alias("last_arrival"),
-        (F.min("value") == F.max("value")).alias("same_value"))
+        (F.min("digest") == F.max("digest")).alias("same_value"))
     return grouped.where(F.col("records") > 1)

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from saleslake import session as S
 from saleslake.operators import cells as C
@@ -47,6 +51,19 @@ def row_map_columns(spark: SparkSession, folder: str, qualifiers=("city_cd", "ci
                       qualifiers=list(qualifiers))
 
 
+def ensure_table(spark: SparkSession, folder: str, names: Sequence[str] = ("city", "sale_statistic")) -> DataFrame:
+    """Load the city cells into a new store as table ``city``, then create the tables that jobs write to and it lacks.
+
+    The store is a database of its own in the work folder; created tables stay there for later writes.
+    """
+    cells = _read(spark, folder, "city_cells")
+    store = f"cells_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {store} LOCATION '{S.work_dir(spark, store)}'")
+    cells.write.saveAsTable(f"{store}.city")
+    report = C.ensure_tables(spark, [f"{store}.{name}" for name in names])
+    return report.withColumn("table_name", F.substring_index("table_name", ".", -1))
+
+
 def upsert_cells(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Apply city_puts to city_cells and write the updated table to ``target``.
 

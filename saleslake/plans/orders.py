@@ -75,7 +75,7 @@ def in_current_hour(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Da
 
 def enrich_city(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted orders named from the city dimension, with whether the dimension knew the code."""
-    enriched = O.enriched_orders(_log(spark, folder), _cells(spark, folder))
+    enriched = O.enriched_orders(_log(spark, folder), _cells(spark, folder), ("id", "city_code", "city_name"))
     return enriched.select(*O.POSITION, "id", "city_code", "city_name", "dim_hit")
 
 

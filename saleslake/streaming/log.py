@@ -23,7 +23,7 @@ def _console_line() -> F.Column:
 # ---------------------------------------------------------------- committed reader
 
 def start_committed_reader(stream: DataFrame, target: str, checkpoint: str, echo: bool = True,
-                           available_now: bool = True):
+                           available_now: bool = True, every: str | None = None):
     """Print every record, then record the batch's committed positions.
 
     Commits are written after the batch's output; the checkpoint makes a
@@ -40,7 +40,7 @@ def start_committed_reader(stream: DataFrame, target: str, checkpoint: str, echo
         batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return R.start(writer, available_now, every)
 
 
 def committed_log_reader(spark: SparkSession, folder: str, target: str | None = None,
@@ -58,7 +58,7 @@ def committed_log_reader(spark: SparkSession, folder: str, target: str | None =
 
 def start_ledger_reader(stream: DataFrame, ledger: DataFrame, target: str, checkpoint: str,
                         groupid: str = "sales_live", topic: str = "orders_raw", reset: str = "earliest",
-                        echo: bool = True, available_now: bool = True):
+                        echo: bool = True, available_now: bool = True, every: str | None = None):
     """Resume ``groupid`` from its saved ledger positions and save new ones after every batch.
 
     The saved positions are read once, before the start, and applied as a
@@ -85,7 +85,7 @@ def start_ledger_reader(stream: DataFrame, ledger: DataFrame, target: str, check
         batch.unpersist()
 
     writer = selected.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return R.start(writer, available_now, every)
 
 
 def current_ledger(ledger: DataFrame, updates: DataFrame) -> DataFrame:
@@ -112,7 +112,7 @@ def ledger_offset_reader(spark: SparkSession, folder: str, groupid: str = "sales
 # ---------------------------------------------------------------- arrival windows
 
 def start_arrival_counts(stream: DataFrame, target: str, checkpoint: str, length_ms: int = 180_000,
-                         slide_ms: int = 60_000, echo: bool = True, available_now: bool = True):
+                         slide_ms: int = 60_000, echo: bool = True, available_now: bool = True, every: str | None = None):
     """Count distinct records per sliding arrival window; updated counts are printed and saved.
 
     Every batch saves the positions it read and counts the windows it touched
@@ -140,7 +140,7 @@ def start_arrival_counts(stream: DataFrame, target: str, checkpoint: str, length
         rows.unpersist()
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return R.start(writer, available_now, every)
 
 
 def arrival_window_counts(spark: SparkSession, folder: str, length_ms: int = 180_000,

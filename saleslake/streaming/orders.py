@@ -44,7 +44,7 @@ def stage_log(spark: SparkSession, folder: str, files: int, target: str | None =
 # ---------------------------------------------------------------- topic reader
 
 def start_read_topic(stream: DataFrame, target: str, checkpoint: str, starting: str = "earliest",
-                     available_now: bool = True):
+                     available_now: bool = True, every: str | None = None):
     """Copy log records to ``target``; 'latest' skips records that arrived before the job's first start.
 
     Copies of a record are removed within each batch; readers of ``target``
@@ -61,7 +61,7 @@ def start_read_topic(stream: DataFrame, target: str, checkpoint: str, starting:
         rows = rows.where(F.col("timestamp") > F.lit(started))
     writer = rows.writeStream.foreachBatch(R.batch_sink(target, lambda batch, _: batch.dropDuplicates(O.POSITION))) \
         .option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return R.start(writer, available_now, every)
 
 
 def read_topic(spark: SparkSession, folder: str, starting: str = "earliest",
@@ -78,7 +78,7 @@ def read_topic(spark: SparkSession, folder: str, starting: str = "earliest",
 # ---------------------------------------------------------------- cleaning
 
 def start_clean_orders(stream: DataFrame, cells_folder: str, target: str, checkpoint: str,
-                       available_now: bool = True):
+                       available_now: bool = True, every: str | None = None):
     """Validate, decode and enrich orders; publish accepted ones keyed by id.
 
     Rejected records go to ``target/quarantine`` with their reason. The city
@@ -100,7 +100,7 @@ def start_clean_orders(stream: DataFrame, cells_folder: str, target: str, checkp
         batch.unpersist()
 
     writer = parsed.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return R.start(writer, available_now, every)
 
 
 def clean_order_stream(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -131,7 +131,8 @@ def order_quarantine(spark: SparkSession, folder: str, target: str | None = None
 
 # ---------------------------------------------------------------- live sales
 
-def start_live_sales(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True,
+def start_live_sales(stream: DataFrame, target: str, checkpoint: str,
+                     available_now: bool = True, every: str | None = None,
                      lateness: str = SALES_LATENESS):
     """Keep per event hour and city the payment total, upserted as ``sumAmount`` cells.
 
@@ -184,7 +185,7 @@ def start_live_sales(stream: DataFrame, target: str, checkpoint: str, available_
 
     writer = keyed.writeStream.outputMode("update").foreachBatch(each_batch) \
         .option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return R.start(writer, available_now, every)
 
 
 def sales_table(spark: SparkSession, target: str) -> DataFrame:

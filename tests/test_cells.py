@@ -1,6 +1,7 @@
 import duckdb
 
 from saleslake.operators import cells as C
+from saleslake.plans import cells as jobs
 from saleslake.sources.tables import read_table
 
 SCHEMA = "row_key string, family string, qualifier string, value string, version bigint"
@@ -65,3 +66,17 @@ def test_ensure_table_creates_once(spark, tmp_path):
     C.ensure_table(spark, name, str(tmp_path / "cells"))
     assert C.table_exists(spark, name)
     assert [f.name for f in spark.table(name).schema] == list(C.CELL_COLUMNS)
+
+
+def test_ensured_tables_are_reported(spark, small):
+    rows = jobs.ensure_table(spark, small, ["city", "sale_statistic", "city"]).collect()
+    stored = read_table(spark, small, "city_cells").count()
+    assert sorted(map(tuple, rows)) == [("city", False, stored), ("sale_statistic", True, 0)]
+
+
+def test_ensuring_again_changes_nothing(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE ensured LOCATION '{tmp_path / 'store'}'")
+    assert [r.created for r in C.ensure_tables(spark, ["ensured.a", "ensured.b"]).collect()] == [True, True]
+    spark.createDataFrame([("k", "f", "q", "v", 1)] * 2, SCHEMA).write.insertInto("ensured.a")
+    assert sorted(map(tuple, C.ensure_tables(spark, ["ensured.a", "ensured.b"]).collect())) == [
+        ("ensured.a", False, 2), ("ensured.b", False, 0)]

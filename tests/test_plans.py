@@ -36,3 +36,12 @@ def test_city_lookup_is_broadcast_and_filtered_at_the_scan(spark, small):
     text = plan_text(P.enrich_city(spark, small))
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
     assert "EqualTo(family,colFmly)" in text and "EqualTo(qualifier,city_nm)" in text
+
+
+def test_shuffles_move_only_what_the_result_needs(spark, small):
+    def shuffled(df):
+        return " ".join(re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan_text(df)))
+    assert "city_name" in shuffled(P.enrich_city(spark, small))
+    assert "general_gds_name" not in shuffled(P.enrich_city(spark, small))
+    assert "digest" in shuffled(P.duplicate_orders(spark, small))
+    assert "value#" not in shuffled(P.duplicate_orders(spark, small))

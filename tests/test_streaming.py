@@ -159,3 +159,11 @@ def test_arrival_counts_continue_after_restart(spark, small):
                               ["window_end", "records"])
     log = read_table(spark, small, "order_log")
     assert rows(counts, "window_start", "records") == rows(L.arrival_window_counts(log), "window_start", "records")
+
+
+def test_stream_waits_for_its_batch_interval(spark, small, tmp_path):
+    replay = SO.stage_log(spark, small, 3, str(tmp_path / "replay"))
+    stream = SO.log_stream(spark, replay, staged=True, max_files_per_trigger=1)
+    query = R.run_then_stop(lambda: SO.start_read_topic(
+        stream, str(tmp_path / "out"), str(tmp_path / "checkpoint"), available_now=False, every="1 hour"), 2, timeout_s=8)
+    assert len(query.recentProgress) <= 1
