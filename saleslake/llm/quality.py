@@ -1,10 +1,15 @@
 """A quality classifier: perplexity under a character model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model of four-grams over a
+The model is an interpolated modified Kneser-Ney model of six-grams over a
 small alphabet: letters, and one symbol each for capitals, digits, white space,
 sentence marks, other marks, letters beyond ASCII, and a word that repeats the
-one before it. The alphabet bounds the model's size, whatever the corpus, so
-every task scores texts with table look-ups. Counts cover all trusted text.
+one before it. Counts cover all trusted text, and their number grows with it.
+
+The counts stay in shards. All counts that a six-gram's probability needs have
+its four middle symbols, so these pick the shard. Documents travel in blocks:
+each block asks the shards for its distinct six-grams, and their joined counts
+answer with probabilities. The texts of a block are written once, in buckets
+that answers are joined to, and are never shuffled.
 """
 
 from __future__ import annotations
@@ -15,29 +20,39 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from saleslake.llm.tables import stored
+from saleslake.llm.tables import stored, stored_in_buckets
 from saleslake.llm.words import place_words, row_numbers, slices, text_bytes
 
-ORDER = 4
+ORDER = 6
 CAPITAL, DIGIT, SPACE, SENTENCE, MARK, FOREIGN, REPEAT = range(26, 33)
 SYMBOLS = 33
 SKIP = 255
+# N-grams up to this length have a full table, bounded by the alphabet; longer ones are joined.
+TABLE_ORDER = 4
+SHARDS = 128
+# Blocks of documents whose questions one task answers at a time, and the bytes of text in a block.
+ASKING_BLOCKS = 400
+BLOCK_BYTES = 32 << 20
 # Characters that a text's perplexity starts from, so that a few odd words don't reject a short text.
 PRIOR_CHARS = 100
-# Share of trusted texts of a language that pass, and the margin on their perplexity.
+# One in so many trusted documents sets the limits; the others train the model, which knows their own texts too well.
+HELD_OUT = 5
+# Share of held-out trusted texts of a language that pass, and the margin on their perplexity.
 TRUSTED_SHARE = 0.99
 MARGIN = 1.25
 
 
 class Model(NamedTuple):
-    """Negative log probability of every four-gram's last symbol, and its mean over the trusted text."""
+    """Counts of six-grams (gram, n), discounts of counts 0 to 3 and more, and the probabilities of all four-grams."""
 
-    losses: np.ndarray
-    typical: float
+    counts: DataFrame
+    discounts: np.ndarray
+    shorter_discounts: np.ndarray
+    table: np.ndarray
 
 
 def _alphabet() -> np.ndarray:
@@ -54,7 +69,7 @@ _SYMBOL_OF = _alphabet()
 
 
 def text_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The four-gram that ends at each symbol of each text, and the number of symbols per text.
+    """The six-gram that ends at each symbol of each text, and the number of symbols per text.
 
     The first symbols of a text follow white space.
     """
@@ -81,102 +96,207 @@ def text_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return grams, counts
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(SYMBOLS ** ORDER, np.int64)
-    for batch in slices(batches):
-        grams, _ = text_grams(batch.column("text"))
-        total += np.bincount(grams, minlength=len(total))
-    seen = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen])], ["gram", "n"])
+def _pack(batches: Iterator[pa.RecordBatch], at: int, id_at: int) -> Iterator[pa.RecordBatch]:
+    """Turn runs of documents into blocks of one compressed row each, with the documents' ids."""
+    first, made, held, size = TaskContext.get().partitionId() << 32, 0, [], 0
 
+    def block() -> pa.RecordBatch:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, held[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            for batch in held:
+                writer.write_batch(batch)
+        ids = pa.concat_arrays([batch.column(id_at).cast(pa.int64()) for batch in held])
+        return pa.RecordBatch.from_arrays(
+            [pa.array([first + made]), pa.array([sink.getvalue().to_pybytes()], pa.binary()),
+             pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids)], ["block", "docs", "ids"])
 
-def _discounted(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Discounted shares of seen n-grams (gram, share) and the weight left to shorter ones (context, rest).
+    for batch in slices(batches, at):
+        held.append(batch)
+        size += int(text_bytes(batch.column(at))[1][-1])
+        if size >= BLOCK_BYTES:
+            yield block()
+            made, held, size = made + 1, [], 0
+    if held:
+        yield block()
 
-    The counts are joined with the totals of their context, both dealt by context.
-    """
-    number = {f"n{k}": F.count(F.when(F.col("n") == k, 1)) for k in range(1, 5)}
-    n = counts.agg(*(value.alias(name) for name, value in number.items())).first()
-    scale = n.n1 / max(1, n.n1 + 2 * n.n2)
-    # Modified Kneser-Ney discounts for counts of 1, 2 and more; tiny corpora lack the counts to estimate them.
-    one, two, more = (min(max(k - (k + 1) * scale * high / low, 0.1), k) if low and high else k / 2
-                      for k, low, high in ((1, n.n1, n.n2), (2, n.n2, n.n3), (3, n.n3, n.n4)))
-    discount = F.when(F.col("n") == 1, min(one, 0.9)).when(F.col("n") == 2, two).otherwise(more)
-    counts = counts.withColumn("context", F.floor(F.col("gram") / SYMBOLS).cast("int")).withColumn("discount", discount)
-    totals = counts.groupBy("context").agg(F.sum("n").alias("total"), F.sum("discount").alias("freed"))
-    shares = counts.join(totals, "context").select("gram", ((F.col("n") - F.col("discount")) / F.col("total")).alias("share"))
-    return shares, totals.select("context", (F.col("freed") / F.col("total")).alias("rest"))
-
-
-def train_model(trusted: DataFrame) -> Model:
-    """The character model of the column text of trusted documents; without any text all symbols are alike."""
-    counts = stored(trusted.select(F.col("text").cast("string")).mapInArrow(_count_grams, "gram int, n long")
-                    .groupBy("gram").agg(F.sum("n").alias("n")), "grams")
-    orders = [counts]
-    for order in range(ORDER - 1, 0, -1):
-        # Shorter n-grams count the different symbols seen before them.
-        shorter = F.pmod("gram", F.lit(SYMBOLS ** order)).cast("int")
-        orders.append(orders[-1].groupBy(shorter.alias("gram")).agg(F.count("*").alias("n")))
-    model = np.full(1, 1 / SYMBOLS)
-    for order, grams in enumerate(reversed(orders), 1):
-        shares, rests = _discounted(grams)
-        # Both tables are bounded by the alphabet: at most SYMBOLS ** ORDER rows.
-        share, rest = np.zeros(SYMBOLS ** order), np.ones(SYMBOLS ** (order - 1))
-        for table, values in ((share, shares.toArrow()), (rest, rests.toArrow())):
-            table[values.column(0).to_numpy()] = values.column(1).to_numpy()
-        lower = np.tile(model, SYMBOLS) if order > 1 else np.repeat(model, SYMBOLS)
-        model = share + np.repeat(rest, SYMBOLS) * lower
-    losses = -np.log(model).astype(np.float32)
-    seen = counts.toArrow()
-    weights = seen.column("n").to_numpy()
-    return Model(losses, float(np.average(losses[seen.column("gram").to_numpy()], weights=weights) if len(weights) else losses[0]))
-
-
-def with_perplexity(docs: DataFrame, model: Model, name: str) -> DataFrame:
-    """``docs`` with the perplexity of the column text in a new last column ``name``.
-
-    The perplexity starts from ``PRIOR_CHARS`` characters of typical text; a null or empty text has just those.
-    """
-    at = docs.columns.index("text")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, at):
-            grams, counts = text_grams(batch.column(at))
-            sums = np.r_[0, np.cumsum(model.losses[grams], dtype=np.float64)]
-            ends = np.cumsum(counts)
-            losses = (sums[ends] - sums[ends - counts] + PRIOR_CHARS * model.typical) / (counts + PRIOR_CHARS)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.exp(losses))], [*batch.schema.names, name])
-    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(name, T.DoubleType())]))
+def _blocks(docs: DataFrame) -> DataFrame:
+    """All rows and columns of ``docs`` in blocks (block, docs, ids), bucketed by block."""
+    at, id_at = docs.columns.index("text"), docs.columns.index("doc_id")
+    packed = docs.mapInArrow(lambda batches: _pack(batches, at, id_at), "block long, docs binary, ids array<long>")
+    return stored_in_buckets(packed, "block", "blocks")
 
 
-def language_limits(scores: DataFrame, trusted: DataFrame) -> DataFrame:
-    """The highest accepted perplexity of each language (lang, limit), from the scores of trusted documents.
+def _batches(docs: bytes) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The documents of a block in parts, each with the number of documents before it."""
+    before = 0
+    for batch in pa.ipc.open_stream(docs):
+        yield before, batch
+        before += batch.num_rows
 
-    ``scores`` has doc_id, lang and perplexity. A null language counts as a language.
-    """
-    return scores.join(trusted, "doc_id", "left_semi").groupBy("lang").agg(
-        (MARGIN * F.percentile_approx("perplexity", TRUSTED_SHARE, 10_000)).alias("limit"))
 
+def _marked(rows: list[int], before: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The documents of a part whose number in the block is among ``rows``."""
+    mask = np.isin(np.arange(before, before + batch.num_rows), rows)
+    return batch.filter(pa.array(mask))
+
+
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Six-grams of the marked documents of each block and how often they occur."""
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        parts = [np.unique(text_grams(_marked(row["rows"], *part).column("text"))[0], return_counts=True)
+                 for part in _batches(row["docs"])]
+        grams, place = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
+        n = np.bincount(place, np.concatenate([p[1] for p in parts]), len(grams)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n)], ["gram", "n"])
+
+
+def discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
+    """Modified Kneser-Ney discounts of counts 0, 1, 2 and more, from how many n-grams occur 1 to 4 times.
+
+    Tiny corpora lack the counts to estimate them and get half of each count.
+    """
+    scale = n1 / max(1, n1 + 2 * n2)
+    one, two, more = (min(max(k - (k + 1) * scale * high / low, 0.1), k) if low and high else k / 2
+                      for k, low, high in ((1, n1, n2), (2, n2, n3), (3, n3, n4)))
+    return np.array([0, min(one, 0.9), two, more])
 
-def _fitted(docs: DataFrame, trusted: DataFrame) -> tuple[Model, DataFrame, DataFrame]:
-    """The model, the scores of all documents, and the limits of all languages, the null one for languages without trusted text."""
-    texts = docs.select("doc_id", F.col("lang").cast("string"), F.col("text").cast("string"))
-    trusted = trusted.select("doc_id").distinct()
-    # Always a shuffle join: the list of trusted documents grows with the corpus.
-    model = train_model(texts.join(trusted.hint("merge"), "doc_id", "left_semi"))
-    scores = stored(with_perplexity(texts, model, "perplexity").drop("text"), "perplexities")
-    limits = language_limits(scores, trusted)
-    return model, scores, stored(limits, "limits")
 
+def interpolated(grams: np.ndarray, n: np.ndarray, discount: np.ndarray, asked: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """Probability of the last symbol of each asked n-gram, given that of the n-grams one symbol shorter.
 
-def _accepted(limits: DataFrame, scored: DataFrame, lang: str, perplexity: str) -> DataFrame:
-    """``scored`` with a last column ``accepted``: whether the perplexity is within the language's limit."""
-    own = limits.select(F.col("lang").alias("_limit_lang"), F.col("limit").alias("_limit"))
-    # A language without trusted text has the widest limit of all.
+    ``grams`` are ascending and complete for their contexts.
+    """
+    if not len(grams):
+        return lower
+    freed = discount[np.minimum(n, 3)]
+    contexts, place = np.unique(grams // SYMBOLS, return_inverse=True)
+    totals = np.bincount(place, n)
+
+    def found(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
+        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        return np.where(keys[at] == wanted, values[at], missing)
+
+    return found(grams, (n - freed) / totals[place], asked, 0.0) \
+        + found(contexts, np.bincount(place, freed) / totals, asked // SYMBOLS, 1.0) * lower
+
+
+def _count_discounts(counts: DataFrame) -> np.ndarray:
+    return discounts(*counts.agg(*(F.count(F.when(F.col("n") == k, 1)) for k in range(1, 5))).first())
+
+
+def _shorter(counts: DataFrame, order: int) -> DataFrame:
+    """N-grams of ``order`` symbols, counted by the different symbols seen before them."""
+    return counts.groupBy(F.pmod("gram", F.lit(SYMBOLS ** order)).cast("int").alias("gram")).agg(F.count("*").alias("n"))
+
+
+def train_model(blocks: DataFrame, trusted: DataFrame) -> Model:
+    """The character model of all documents whose id is in ``trusted`` but not held out; without any text all symbols are alike."""
+    rows = blocks.select("block", F.posexplode("ids").alias("row", "doc_id")).join(trusted.where("not held_out"), "doc_id") \
+        .groupBy("block").agg(F.collect_list("row").alias("rows"))
+    counts = stored(blocks.select("block", "docs").join(rows.hint("merge"), "block").select("docs", "rows")
+                    .mapInArrow(_count_grams, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n")), "grams")
+    shorter = stored(_shorter(counts, ORDER - 1), "shorter-grams")
+    # At most SYMBOLS ** TABLE_ORDER rows.
+    seen = _shorter(shorter, TABLE_ORDER).orderBy("gram").toArrow()
+    levels = [(seen.column("gram").to_numpy(), seen.column("n").to_numpy())]
+    for order in range(TABLE_ORDER - 1, 0, -1):
+        levels.append(np.unique(levels[-1][0] % SYMBOLS ** order, return_counts=True))
+    table = np.full(1, 1 / SYMBOLS)
+    for order, (grams, n) in enumerate(reversed(levels), 1):
+        every = np.arange(SYMBOLS ** order)
+        own = discounts(*np.bincount(np.minimum(n, 5), minlength=6)[1:5].tolist())
+        table = interpolated(grams, n, own, every, table[every % len(table)])
+    return Model(counts, _count_discounts(counts), _count_discounts(shorter), table.astype(np.float32))
+
+
+def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct six-grams of each block, packed by the shard that knows them."""
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        grams = np.unique(np.concatenate([np.unique(text_grams(b.column("text"))[0]) for _, b in _batches(row["docs"])]))
+        shard = grams // SYMBOLS % SYMBOLS ** TABLE_ORDER % SHARDS
+        grams = grams[np.argsort(shard, kind="stable")]
+        ends = np.cumsum(np.bincount(shard, minlength=SHARDS))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.full(SHARDS, row["block"])), pa.array(np.arange(SHARDS, dtype=np.int32)),
+             pa.array([part.tobytes() for part in np.split(grams, ends[:-1])], pa.binary())], ["block", "shard", "grams"])
+
+
+def _answer(model: Model):
+    """A task that gives the negative log probability of all asked six-grams of a shard from its counts."""
+    _, own, shorter, table = model
+
+    def run(asked: pa.Table, counts: pa.Table) -> pa.Table:
+        parts = [np.frombuffer(g, np.int32) for g in asked.column("grams").to_pylist()]
+        wanted = np.concatenate([np.zeros(0, np.int32), *parts])
+        grams, n = counts.column("gram").to_numpy(), counts.column("n").to_numpy()
+        order = np.argsort(grams)
+        grams, n = grams[order], n[order]
+        shape = SYMBOLS ** (ORDER - 1)
+        chances = interpolated(*np.unique(grams % shape, return_counts=True), shorter, wanted % shape, table[wanted % len(table)])
+        losses = -np.log(interpolated(grams, n, own, wanted, chances)).astype(np.float16)
+        ends = np.cumsum([len(p) for p in parts], dtype=np.int64)
+        packed = [part.tobytes() for part in np.split(losses, ends[:-1])] if parts else []
+        return pa.table({"block": asked.column("block"), "grams": asked.column("grams"), "losses": pa.array(packed, pa.binary())})
+    return run
+
+
+def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Summed losses and number of symbols of each document of each block."""
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        grams = np.frombuffer(b"".join(a["grams"] for a in row["answers"]), np.int32)
+        losses = np.frombuffer(b"".join(a["losses"] for a in row["answers"]), np.float16).astype(np.float64)
+        order = np.argsort(grams)
+        grams, losses = grams[order], losses[order]
+        for before, batch in _batches(row["docs"]):
+            own, counts = text_grams(batch.column("text"))
+            sums, ends = np.r_[0, np.cumsum(losses[np.searchsorted(grams, own)])], np.cumsum(counts)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(counts), row["block"])), pa.array(np.arange(before, before + len(counts), dtype=np.int32)),
+                 batch.column("doc_id").cast(pa.int64()), batch.column("lang").cast(pa.string()),
+                 pa.array(sums[ends] - sums[ends - counts]), pa.array(counts)],
+                ["block", "row", "doc_id", "lang", "loss", "n"])
+
+
+def perplexities(blocks: DataFrame, model: Model, trusted: DataFrame) -> DataFrame:
+    """Perplexity of every document (block, row, doc_id, lang, perplexity), and ``held_out``, null for documents not trusted.
+
+    It starts from ``PRIOR_CHARS`` characters of typical trusted text; a null or empty text has just those.
+    """
+    groups = -(-blocks.count() // ASKING_BLOCKS)
+    asked = blocks.select("block", "docs").mapInArrow(_ask, "block long, shard int, grams binary") \
+        .withColumn("part", F.pmod(F.xxhash64("block"), F.lit(groups)))
+    shard = F.pmod(F.floor(F.col("gram") / SYMBOLS), F.lit(SYMBOLS ** TABLE_ORDER)) % SHARDS
+    counts = model.counts.select(shard.cast("int").alias("shard"), "gram", "n",
+                                 F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))).alias("part"))
+    answers = asked.groupBy("shard", "part").cogroup(counts.groupBy("shard", "part")) \
+        .applyInArrow(_answer(model), "block long, grams binary, losses binary") \
+        .groupBy("block").agg(F.collect_list(F.struct("grams", "losses")).alias("answers"))
+    scores = blocks.select("block", "docs").join(answers.hint("merge"), "block") \
+        .mapInArrow(_score, "block long, row int, doc_id long, lang string, loss double, n long")
+    scores = stored(scores.join(trusted.hint("merge"), "doc_id", "left"), "losses")
+    typical = scores.where("held_out").agg(F.sum("loss") / F.sum("n")).first()[0] or float(np.log(SYMBOLS))
+    loss = (F.col("loss") + PRIOR_CHARS * typical) / (F.col("n") + PRIOR_CHARS)
+    return scores.select("block", "row", "doc_id", "lang", F.exp(loss).alias("perplexity"), "held_out")
+
+
+def _accepted(scores: DataFrame) -> DataFrame:
+    """``scores`` with ``kept``: whether the perplexity is within the language's limit. A null language counts as one."""
+    limit: Column = MARGIN * F.percentile_approx("perplexity", TRUSTED_SHARE, 10_000)
+    limits = stored(scores.where("held_out").groupBy(F.col("lang").alias("limit_lang")).agg(limit.alias("limit")), "limits")
+    # A language without trusted text has the widest limit of all; without any limit everything is kept.
     widest = limits.agg(F.max("limit")).first()[0]
-    fits = F.col(perplexity) <= F.coalesce("_limit", F.lit(widest).cast("double"))
-    return scored.join(own, F.col(lang).eqNullSafe(F.col("_limit_lang")), "left") \
-        .withColumn("_accepted", F.coalesce(fits, F.lit(True))).drop("_limit_lang", "_limit")
+    fits = F.col("perplexity") <= F.coalesce("limit", F.lit(widest).cast("double"))
+    return scores.join(limits, F.col("lang").eqNullSafe(F.col("limit_lang")), "left") \
+        .withColumn("kept", F.coalesce(fits, F.lit(True)))
+
+
+def _classified(docs: DataFrame, trusted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The blocks of all documents, and each document's place, perplexity and whether it is kept."""
+    blocks = _blocks(docs)
+    trusted = trusted.select(F.col("doc_id").cast("long")).where("doc_id is not null").distinct() \
+        .withColumn("held_out", F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0)
+    return blocks, _accepted(perplexities(blocks, train_model(blocks, trusted), trusted))
 
 
 def classify_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -187,13 +307,16 @@ def classify_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     empty texts count as typical text and are kept. Without trusted text
     everything is kept.
     """
-    _, scores, limits = _fitted(docs, trusted)
-    return _accepted(limits, scores, "lang", "perplexity").select(
-        "doc_id", "lang", "perplexity", F.col("_accepted").alias("kept"))
+    return _classified(docs.select("doc_id", "lang", "text"), trusted)[1].select("doc_id", "lang", "perplexity", "kept")
 
 
 def keep_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``classify_quality`` keeps, with all their columns."""
-    model, _, limits = _fitted(docs, trusted)
-    return _accepted(limits, with_perplexity(docs, model, "_perplexity"), "lang", "_perplexity") \
-        .where("_accepted").select(*docs.columns)
+    blocks, scores = _classified(docs, trusted)
+    rows = scores.where("kept").groupBy("block").agg(F.collect_list("row").alias("rows"))
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            for part in _batches(row["docs"]):
+                yield _marked(row["rows"], *part)
+    return blocks.select("block", "docs").join(rows.hint("merge"), "block").mapInArrow(kept, docs.schema)
