@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.llm.tables import stored
-from saleslake.llm.words import hash_words, row_numbers, shingles, slices
+from saleslake.llm.words import distinct, hash_words, row_numbers, shingles, slices
 
 ANCHOR_WORDS = 4
 # Keys that one task compares at a time, on average.
@@ -70,7 +70,7 @@ class Block:
 
     def shared_windows(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Distinct windows at anchors that other blocks have too, and the smallest document of each."""
-        anchors = np.unique(self.anchors)[found]
+        anchors = distinct(self.anchors)[0][found]
         shared = np.isin(self.anchors, anchors)
         keys, place = np.unique(self.windows[shared], return_inverse=True)
         owners = np.full(len(keys), LAST)
@@ -152,21 +152,21 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                keys = np.unique(Block(row["docs"], window).anchors)
+                keys, _ = distinct(Block(row["docs"], window).anchors)
                 yield _cells(row["block"], keys, np.zeros(0, np.int64), bits)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 block = Block(row["docs"], window)
-                found = _found(row["anchors"], np.unique(block.anchors), bits)
+                found = _found(row["anchors"], distinct(block.anchors)[0], bits)
                 yield _cells(row["block"], *block.shared_windows(found), bits)
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 block = Block(row["docs"], window)
-                found = _found(row["anchors"], np.unique(block.anchors), bits)
+                found = _found(row["anchors"], distinct(block.anchors)[0], bits)
                 keys, _ = block.shared_windows(found)
                 repeated = block.repeated(found, _found(row["windows"], keys, bits))
                 yield _kept_words(block, repeated, window)

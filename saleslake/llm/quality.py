@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.llm.tables import stored, stored_in_buckets
-from saleslake.llm.words import place_words, row_numbers, slices, text_bytes
+from saleslake.llm.words import distinct, place_words, row_numbers, slices, text_bytes
 
 ORDER = 6
 CAPITAL, DIGIT, SPACE, SENTENCE, MARK, FOREIGN, REPEAT = range(26, 33)
@@ -37,6 +37,8 @@ SHARDS = 128
 # Blocks of documents whose questions one task answers at a time, and the bytes of text in a block.
 ASKING_BLOCKS = 400
 BLOCK_BYTES = 32 << 20
+# Bytes of text in the parts of a block, which are handled one at a time.
+PART_BYTES = 1 << 20
 # Characters that a text's perplexity starts from, so that a few odd words don't reject a short text.
 PRIOR_CHARS = 100
 # One in so many trusted documents sets the limits; the others train the model, which knows their own texts too well.
@@ -90,10 +92,12 @@ def text_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     padded = np.full(len(texts) * (ORDER - 1) + counts.sum(), SPACE, np.int32)
     at = np.arange(counts.sum()) + (ORDER - 1) * (row_numbers(counts) + 1)
     padded[at] = symbols[used]
-    grams = np.zeros(len(at), np.int32)
-    for back in range(ORDER - 1, -1, -1):
-        grams = grams * SYMBOLS + padded[at - back]
-    return grams, counts
+    begun = max(0, len(padded) - ORDER + 1)
+    grams = np.zeros(begun, np.int32)
+    for k in range(ORDER):
+        grams *= SYMBOLS
+        grams += padded[k:k + begun]
+    return grams[at - (ORDER - 1)], counts
 
 
 def _pack(batches: Iterator[pa.RecordBatch], at: int, id_at: int) -> Iterator[pa.RecordBatch]:
@@ -110,7 +114,7 @@ def _pack(batches: Iterator[pa.RecordBatch], at: int, id_at: int) -> Iterator[pa
             [pa.array([first + made]), pa.array([sink.getvalue().to_pybytes()], pa.binary()),
              pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids)], ["block", "docs", "ids"])
 
-    for batch in slices(batches, at):
+    for batch in slices(batches, at, PART_BYTES):
         held.append(batch)
         size += int(text_bytes(batch.column(at))[1][-1])
         if size >= BLOCK_BYTES:
@@ -127,6 +131,13 @@ def _blocks(docs: DataFrame) -> DataFrame:
     return stored_in_buckets(packed, "block", "blocks")
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Blocks one by one, so that a task unpacks only one at a time."""
+    for batch in batches:
+        for k in range(batch.num_rows):
+            yield batch.slice(k, 1).to_pylist()[0]
+
+
 def _batches(docs: bytes) -> Iterator[tuple[int, pa.RecordBatch]]:
     """The documents of a block in parts, each with the number of documents before it."""
     before = 0
@@ -143,8 +154,8 @@ def _marked(rows: list[int], before: int, batch: pa.RecordBatch) -> pa.RecordBat
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Six-grams of the marked documents of each block and how often they occur."""
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        parts = [np.unique(text_grams(_marked(row["rows"], *part).column("text"))[0], return_counts=True)
+    for row in _rows(batches):
+        parts = [distinct(text_grams(_marked(row["rows"], *part).column("text"))[0])
                  for part in _batches(row["docs"])]
         grams, place = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
         n = np.bincount(place, np.concatenate([p[1] for p in parts]), len(grams)).astype(np.int64)
@@ -212,8 +223,9 @@ def train_model(blocks: DataFrame, trusted: DataFrame) -> Model:
 
 def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Distinct six-grams of each block, packed by the shard that knows them."""
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        grams = np.unique(np.concatenate([np.unique(text_grams(b.column("text"))[0]) for _, b in _batches(row["docs"])]))
+    for row in _rows(batches):
+        parts = [distinct(text_grams(batch.column("text"))[0])[0] for _, batch in _batches(row["docs"])]
+        grams, _ = distinct(np.concatenate(parts))
         shard = grams // SYMBOLS % SYMBOLS ** TABLE_ORDER % SHARDS
         grams = grams[np.argsort(shard, kind="stable")]
         ends = np.cumsum(np.bincount(shard, minlength=SHARDS))
@@ -243,18 +255,20 @@ def _answer(model: Model):
 
 def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Summed losses and number of symbols of each document of each block."""
-    for row in (row for batch in batches for row in batch.to_pylist()):
+    for row in _rows(batches):
         grams = np.frombuffer(b"".join(a["grams"] for a in row["answers"]), np.int32)
         losses = np.frombuffer(b"".join(a["losses"] for a in row["answers"]), np.float16).astype(np.float64)
         order = np.argsort(grams)
         grams, losses = grams[order], losses[order]
         for before, batch in _batches(row["docs"]):
             own, counts = text_grams(batch.column("text"))
-            sums, ends = np.r_[0, np.cumsum(losses[np.searchsorted(grams, own)])], np.cumsum(counts)
+            # Look-ups in ascending order are several times faster than in the order of the text.
+            keys = np.sort(own.astype(np.int64) << 32 | row_numbers(counts))
+            found = losses[np.searchsorted(grams, (keys >> 32).astype(np.int32))]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(counts), row["block"])), pa.array(np.arange(before, before + len(counts), dtype=np.int32)),
                  batch.column("doc_id").cast(pa.int64()), batch.column("lang").cast(pa.string()),
-                 pa.array(sums[ends] - sums[ends - counts]), pa.array(counts)],
+                 pa.array(np.bincount(keys & 0xFFFFFFFF, found, len(counts))), pa.array(counts)],
                 ["block", "row", "doc_id", "lang", "loss", "n"])
 
 
@@ -316,7 +330,7 @@ def keep_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     rows = scores.where("kept").groupBy("block").agg(F.collect_list("row").alias("rows"))
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
+        for row in _rows(batches):
             for part in _batches(row["docs"]):
                 yield _marked(row["rows"], *part)
     return blocks.select("block", "docs").join(rows.hint("merge"), "block").mapInArrow(kept, docs.schema)

@@ -137,3 +137,12 @@ def shingles(hashes: np.ndarray, counts: np.ndarray, n: int) -> tuple[np.ndarray
 def row_numbers(counts: np.ndarray) -> np.ndarray:
     """The text that each word or run belongs to, from the counts per text."""
     return np.repeat(np.arange(len(counts)), counts)
+
+
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values in ascending order and how often each occurs."""
+    values = np.sort(values)
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    firsts = np.flatnonzero(new)
+    return values[firsts], np.diff(np.r_[firsts, len(values)])
