@@ -36,7 +36,7 @@ TABLE_ORDER = 4
 SHARDS = 128
 # Blocks of documents whose questions one task answers at a time, and the bytes of text in a block.
 ASKING_BLOCKS = 400
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 # Bytes of text in the parts of a block, which are handled one at a time.
 PART_BYTES = 1 << 20
 # Characters that a text's perplexity starts from, so that a few odd words don't reject a short text.
