@@ -80,6 +80,28 @@ def _thresholds(rows: DataFrame, targets: DataFrame) -> DataFrame:
     return state.select("source_key", "source_size", "target", "repeats", (F.col("prefix") + closer).alias("threshold"))
 
 
+def _placed(docs: DataFrame, seed: int) -> DataFrame:
+    """``docs`` with source_key, which is never null, and place, the leading bits of the document's hash."""
+    key = F.struct(F.coalesce("source", F.lit("")).alias("name"), F.col("source").isNull().alias("unnamed"))
+    places = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 64 - BUCKET_BITS * LEVELS)
+    return docs.select("*", key.alias("source_key"), places.alias("place"))
+
+
+def _cut_sources(sized: DataFrame, weights: tuple[int, ...], share: float, most_repeats: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The stored sizes with their places, and the repeats and threshold of each source."""
+    size = F.coalesce(F.col("size").cast("long"), F.lit(0).cast("long")).alias("size")
+    rows = stored(_placed(sized.select("doc_id", "source", size), seed), "sizes")
+    targets = source_targets(rows, weights, share, most_repeats).select(
+        F.struct(F.coalesce("source", F.lit("")).alias("name"), F.col("source").isNull().alias("unnamed")).alias("source_key"),
+        "source_size", "target")
+    return rows, _thresholds(rows, stored(targets, "targets"))
+
+
+def _times(most_repeats: int) -> Column:
+    """How often a document is taken, from its place and its source's repeats and threshold."""
+    return F.least(F.col("repeats") + F.when(F.col("place") < F.col("threshold"), 1).otherwise(0), F.lit(most_repeats))
+
+
 def mix_sources(sized: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5,
                 most_repeats: int = 2, seed: int = 17) -> DataFrame:
     """How often the mix takes each document.
@@ -92,14 +114,19 @@ def mix_sources(sized: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: f
     A null source is a source of its own. A null size counts as 0. Rows that
     repeat a doc_id share one hash and are taken alike within a source.
     """
-    rows = sized.select("doc_id", "source", F.coalesce(F.col("size").cast("long"), F.lit(0).cast("long")).alias("size"),
-                        F.coalesce("source", F.lit("")).alias("name"), F.col("source").isNull().alias("unnamed"))
-    key = F.struct("name", "unnamed")
-    places = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 64 - BUCKET_BITS * LEVELS)
-    rows = stored(rows.select("doc_id", "source", "size", key.alias("source_key"), places.alias("place")), "sizes")
-    targets = source_targets(rows, weights, share, most_repeats).select(
-        F.struct(F.coalesce("source", F.lit("")).alias("name"), F.col("source").isNull().alias("unnamed")).alias("source_key"),
-        "source_size", "target")
-    cut = _thresholds(rows, stored(targets, "targets"))
-    times = F.least(F.col("repeats") + F.when(F.col("place") < F.col("threshold"), 1).otherwise(0), F.lit(most_repeats))
-    return rows.join(cut, "source_key").select("doc_id", "size", "source_size", "target", times.cast("long").alias("times"))
+    rows, cut = _cut_sources(sized, weights, share, most_repeats, seed)
+    return rows.join(cut, "source_key").select(
+        "doc_id", "size", "source_size", "target", _times(most_repeats).cast("long").alias("times"))
+
+
+def repeat_by_mix(docs: DataFrame, size: Column, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5,
+                  most_repeats: int = 2, seed: int = 17) -> DataFrame:
+    """The rows of ``docs``, each as often as ``mix_sources`` takes a document of that ``size``.
+
+    Every row is compared with its source's threshold by its own hash, so rows
+    without a doc_id and rows that repeat one are taken like all others.
+    """
+    _, cut = _cut_sources(docs.select("doc_id", "source", size.alias("size")), weights, share, most_repeats, seed)
+    rows = _placed(docs.select("doc_id", "source", F.struct(*docs.columns).alias("doc")), seed)
+    return rows.join(cut, "source_key") \
+        .select("doc", F.explode(F.array_repeat(F.lit(1), _times(most_repeats).cast("int")))).select("doc.*")
