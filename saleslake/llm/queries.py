@@ -50,8 +50,8 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The doc_id of all documents labelled as good."""
-    return read_table(spark, folder, "labels").where("quality = 1").select("doc_id")
+    """The doc_id of all documents labelled as good and not as toxic."""
+    return read_table(spark, folder, "labels").where("quality = 1 and coalesce(toxic, 0) <> 1").select("doc_id")
 
 
 def quality_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from tokenizers.models import Unigram
 from saleslake.llm.mixing import mix_sources, word_count
 from saleslake.llm.packing import best_fit_plan, pack_documents
 from saleslake.llm.quality import classify_quality, keep_quality
+from saleslake.llm.queries import trusted_documents
 from saleslake.llm.rules import apply_quality_rules
 from saleslake.llm.tokencount import count_tokens
 from saleslake.llm.vocabulary import id_memory, piece_counter, tokenizer_file, unigram_pieces
@@ -147,3 +148,9 @@ def test_classifier_with_odd_rows(documents, odd_texts):
     assert all(r.kept for r in classify_quality(docs, nobody).collect())
     kept = keep_quality(docs, docs.where("doc_id > 6").select("doc_id"))
     assert kept.columns == docs.columns and kept.where("text is null").count() == 1
+
+
+def test_toxic_documents_are_not_trusted(spark, tmp_path):
+    labels = spark.createDataFrame([(1, 1, 0), (2, 1, 1), (3, 0, 0), (4, 1, None)], "doc_id long, quality int, toxic int")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    assert {r.doc_id for r in trusted_documents(spark, str(tmp_path)).collect()} == {1, 4}
