@@ -43,9 +43,9 @@ PART_BYTES = 1 << 20
 PRIOR_CHARS = 100
 # One in so many trusted documents sets the limits; the others train the model, which knows their own texts too well.
 HELD_OUT = 5
-# Share of held-out trusted texts of a language that pass, and the margin on their perplexity.
+# Share of held-out trusted texts of a language that pass, and the margin on their perplexity: the least that spares good texts.
 TRUSTED_SHARE = 0.99
-MARGIN = 1.25
+MARGIN = 1.2
 
 
 class Model(NamedTuple):

@@ -12,7 +12,7 @@ from tokenizers.models import Unigram
 
 from saleslake.llm.mixing import mix_sources, word_count
 from saleslake.llm.packing import best_fit_plan, pack_documents
-from saleslake.llm.quality import classify_quality, keep_quality
+from saleslake.llm.quality import _accepted, classify_quality, keep_quality
 from saleslake.llm.queries import trusted_documents
 from saleslake.llm.rules import apply_quality_rules
 from saleslake.llm.tokencount import count_tokens
@@ -154,3 +154,9 @@ def test_toxic_documents_are_not_trusted(spark, tmp_path):
     labels = spark.createDataFrame([(1, 1, 0), (2, 1, 1), (3, 0, 0), (4, 1, None)], "doc_id long, quality int, toxic int")
     labels.write.parquet(str(tmp_path / "labels.parquet"))
     assert {r.doc_id for r in trusted_documents(spark, str(tmp_path)).collect()} == {1, 4}
+
+
+def test_limit_is_close_to_trusted_perplexities(spark):
+    rows = [*((k, "en", 4.0, True) for k in range(100)), (100, "en", 4.7, None), (101, "en", 4.9, None)]
+    scores = spark.createDataFrame(rows, "doc_id long, lang string, perplexity double, held_out boolean")
+    assert [r.doc_id for r in _accepted(scores).where("not kept").collect()] == [101]
