@@ -5,7 +5,7 @@ All steps are joins, aggregations and built-in functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleslake.llm.tables import stored
@@ -14,6 +14,9 @@ from saleslake.llm.tables import stored
 JSON_TYPES = {"string": ("STRING",), "integer": ("BIGINT",), "boolean": ("BOOLEAN",),
               "number": ("BIGINT", "DOUBLE", "DECIMAL")}
 
+# Turns of calls and results without a number: calls come first, results last.
+FIRST, LAST = -2 ** 63, 2 ** 63 - 1
+
 Schemas = dict[str, dict[str, tuple[str, bool]]]
 
 
@@ -34,26 +37,60 @@ def _argument_error(name: Column, arguments: Column, schemas: Schemas) -> Column
     return error.when(~F.coalesce(name.isin(*schemas), F.lit(False)), "tool is unknown")
 
 
+def _paired(made: DataFrame, results: DataFrame) -> DataFrame:
+    """Calls with the next result of their id, and results without a call.
+
+    A result belongs to the latest turn before it that makes a call of its id.
+    If that turn makes several, they get the results in their order.
+    """
+    called = F.struct("turn", "call.name", "call.arguments", "call.uses")
+    calls = made.select("conv_id", F.col("call.id").alias("call_id"), F.coalesce("turn", F.lit(FIRST)).alias("at"),
+                        F.lit(False).alias("answers"), "place", called.alias("made"))
+    answers = results.select("conv_id", F.col("tool_call_id").alias("call_id"), F.coalesce("turn", F.lit(LAST)).alias("at"),
+                             F.lit(True).alias("answers"), F.struct("turn", "text").alias("result"))
+    own = Window.partitionBy("conv_id", "call_id").orderBy("at", "answers")
+    rows = calls.unionByName(answers, allowMissingColumns=True) \
+        .withColumn("since", F.last(F.when(~F.col("answers"), F.col("at")), ignorenulls=True).over(own))
+    order = Window.partitionBy("conv_id", "call_id", "since", "answers").orderBy("at", "place", "made", "result")
+    return rows.withColumn("nth", F.row_number().over(order)).groupBy("conv_id", "call_id", "since", "nth") \
+        .agg(F.max("made").alias("made"), F.max("result").alias("result")).where("made is not null or since is null") \
+        .select("conv_id", "call_id", F.struct("call_id", "since", "nth").alias("call"), "made.*",
+                F.col("made").isNotNull().alias("called"), "result")
+
+
+def _used_calls(calls: DataFrame) -> DataFrame:
+    """The calls whose results a call uses (conv_id, call, turn, used): the latest of each id so far, or else the next."""
+    uses = calls.select("conv_id", "turn", F.col("call").alias("user"), F.explode(F.array_distinct("uses")).alias("call_id")) \
+        .where("call_id is not null")
+    rows = calls.select("conv_id", "turn", "call_id", F.col("call").alias("made")).unionByName(uses, allowMissingColumns=True)
+    # A call that uses its own id means an earlier call, any other may use calls of its own turn.
+    rank = F.when(F.col("user").isNull(), 1).when(F.col("user.call_id") == F.col("call_id"), 0).otherwise(2)
+    rows, own = rows.withColumn("rank", rank), Window.partitionBy("conv_id", "call_id")
+    before = F.last("made", ignorenulls=True).over(own.orderBy("turn", "rank", "made"))
+    after = F.last("made", ignorenulls=True).over(own.orderBy(F.desc("turn"), F.desc("rank"), F.desc("made")))
+    return rows.select("conv_id", "turn", "user", F.coalesce(before, after).alias("used")).where("user is not null") \
+        .withColumnRenamed("user", "call")
+
+
 def _ordered(calls: DataFrame) -> DataFrame:
     """Calls with the step at which each can run: its turn, or later if it uses the result of a later step.
 
     Every round settles the calls whose used calls are settled. Calls that use
     a missing call, or each other, get no step.
     """
-    needs = calls.select("conv_id", "call_id", "turn", F.explode_outer(F.array_distinct("uses")).alias("used"))
     settled = stored(calls.where(F.coalesce(F.size("uses"), F.lit(0)) <= 0)
-                     .select("conv_id", "call_id", F.col("turn").alias("step")), "steps")
-    waiting = stored(needs.where("used is not null"), "waiting")
+                     .select("conv_id", "call", F.col("turn").alias("step")), "steps")
+    waiting = stored(_used_calls(calls), "waiting")
     while not waiting.isEmpty():
-        known = settled.select("conv_id", F.col("call_id").alias("used"), F.col("step").alias("used_step"))
-        ready = stored(waiting.join(known, ["conv_id", "used"], "left").groupBy("conv_id", "call_id", "turn").agg(
+        known = settled.select("conv_id", F.col("call").alias("used"), F.col("step").alias("used_step"))
+        ready = stored(waiting.join(known, ["conv_id", "used"], "left").groupBy("conv_id", "call", "turn").agg(
             F.count(F.when(F.col("used_step").isNull(), 1)).alias("open"), F.max("used_step").alias("last"))
-            .where("open = 0").select("conv_id", "call_id", F.greatest(F.col("turn"), F.col("last") + 1).alias("step")), "steps")
+            .where("open = 0").select("conv_id", "call", F.greatest(F.col("turn"), F.col("last") + 1).alias("step")), "steps")
         if ready.isEmpty():
             break
         settled = settled.unionByName(ready)
-        waiting = stored(waiting.join(ready, ["conv_id", "call_id"], "left_anti"), "waiting")
-    return calls.join(settled, ["conv_id", "call_id"], "left")
+        waiting = stored(waiting.join(ready, ["conv_id", "call"], "left_anti"), "waiting")
+    return calls.join(settled, ["conv_id", "call"], "left")
 
 
 def link_tool_calls(messages: DataFrame, schemas: Schemas) -> DataFrame:
@@ -66,27 +103,26 @@ def link_tool_calls(messages: DataFrame, schemas: Schemas) -> DataFrame:
     json. Sorting a conversation by step, turn and call_id puts every call after
     what it uses.
 
-    JSON has sorted names, no spaces and no null members. Of repeated results
-    of a call the earliest counts, of repeated calls the earliest too. Results
-    without a call are returned with an error, as are calls without a result.
+    JSON has sorted names, no spaces and no null members. Ids may recur within
+    a conversation: each call gets the next result with its id. Of repeated
+    results of a call the earliest counts. Results without a call are returned
+    with an error, as are calls without a result and calls without an id, whose
+    call_id is null.
     Messages without a conv_id or with a null text are kept; calls without a conv_id get an error.
     """
     tool = F.coalesce(F.col("role") == "tool", F.lit(False)) & F.col("tool_call_id").isNotNull()
     texts = messages.where(~tool).select(
         "conv_id", F.col("turn").alias("step"), "turn", F.lit(None).cast("string").alias("call_id"),
         F.lit(None).cast("string").alias("error"), F.to_json(F.struct(F.col("text").alias("content"), "role")).alias("json"))
-    made = messages.select("conv_id", "turn", F.explode("tool_calls").alias("call")).where("call.id is not null")
-    calls = stored(made.groupBy("conv_id", F.col("call.id").alias("call_id")).agg(
-        F.min(F.struct("turn", "call.name", "call.arguments", "call.uses")).alias("first"))
-        .select("conv_id", "call_id", "first.*"), "calls")
-    results = messages.where(tool).groupBy("conv_id", F.col("tool_call_id").alias("call_id")).agg(
-        F.min(F.struct("turn", "text")).alias("result"))
-    same = (F.col("c.conv_id").eqNullSafe(F.col("r.conv_id"))) & (F.col("c.call_id") == F.col("r.call_id"))
-    linked = _ordered(calls).alias("c").join(results.alias("r"), same, "full").select(
-        F.coalesce("c.conv_id", "r.conv_id").alias("conv_id"), F.coalesce("c.call_id", "r.call_id").alias("call_id"),
-        F.coalesce("c.turn", "result.turn").alias("turn"), "step", "name", F.try_parse_json("arguments").alias("arguments"),
-        F.col("c.call_id").isNotNull().alias("called"), "result")
-    error = F.when(~F.col("called"), "result without a call").when(F.col("step").isNull(), "uses a missing or later call") \
+    made = messages.select("conv_id", "turn", F.posexplode("tool_calls").alias("place", "call"))
+    pairs = stored(_paired(made.where("call.id is not null"), messages.where(tool)), "calls")
+    linked = _ordered(pairs.where("called")).unionByName(pairs.where("not called"), allowMissingColumns=True) \
+        .unionByName(made.where("call.id is null").select("conv_id", "turn", "call.name", "call.arguments", F.lit(True).alias("called")),
+                     allowMissingColumns=True) \
+        .withColumn("turn", F.coalesce("turn", F.when(~F.col("called"), F.col("result.turn")))) \
+        .withColumn("arguments", F.try_parse_json("arguments"))
+    error = F.when(~F.col("called"), "result without a call").when(F.col("call_id").isNull(), "call without an id") \
+        .when(F.col("step").isNull(), "uses a missing or later call") \
         .when(F.col("result").isNull(), "call without a result") \
         .otherwise(_argument_error(F.col("name"), F.col("arguments"), schemas))
     exchange = F.to_json(F.struct("arguments", F.col("call_id").alias("id"), "name", F.col("result.text").alias("result")))

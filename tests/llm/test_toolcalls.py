@@ -32,5 +32,21 @@ def test_calls_are_linked_ordered_and_validated(spark):
         '{"content":"hi","role":"user"}', '{"content":"x","role":"assistant"}', '{"role":"assistant"}', "{}"]
 
 
+def test_calls_that_share_an_id_or_have_none(spark):
+    # A chat made up for this test, which numbers its calls anew in each turn.
+    def call(a, uses=None, name="0"):
+        return (name, "add", f'{{"a":{a}}}', uses)
+    rows = [
+        (1, 1, "assistant", None, [call(1)], None), (1, 2, "tool", "one", None, "0"),
+        (1, 3, "assistant", None, [call(2, ["0"]), call(9, name=None)], None), (1, 4, "tool", "two", None, "0"),
+        (1, 5, "assistant", None, [call(3)], None),
+        (1, 6, "assistant", None, [call(4), call(5)], None), (1, 7, "tool", "four", None, "0"), (1, 8, "tool", "five", None, "0"),
+    ]
+    got = [(r.turn, r.error, json.loads(r.json)) for r in link_tool_calls(spark.createDataFrame(rows, SCHEMA), SCHEMAS).collect()]
+    assert sorted((j["arguments"]["a"], turn, error, j.get("result")) for turn, error, j in got if "arguments" in j) == [
+        (1, 1, None, "one"), (2, 3, None, "two"), (3, 5, "call without a result", None), (4, 6, None, "four"), (5, 6, None, "five"),
+        (9, 3, "call without an id", None)]
+
+
 def test_no_messages(spark):
     assert link_tool_calls(spark.createDataFrame([], SCHEMA), SCHEMAS).count() == 0
