@@ -16,6 +16,7 @@ from saleslake.llm.packing import pack_documents
 from saleslake.llm.passages import remove_repeated_passages
 from saleslake.llm.quality import classify_quality
 from saleslake.llm.rules import apply_quality_rules
+from saleslake.llm.suffixes import remove_repeated_strings
 from saleslake.llm.tokencount import count_tokens
 from saleslake.llm.vocabulary import tokenizer_file
 from saleslake.sources.tables import read_table
@@ -72,3 +73,10 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of two-word shingles are at least 80 % alike."""
     return near_duplicates(read_table(spark, folder, "documents"), shingle_words=2, percent=80)
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Digest of every document without the 200-byte strings that start at two or more places."""
+    return remove_repeated_strings(read_table(spark, folder, "documents"), depth=200).select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
