@@ -203,11 +203,10 @@ def verify_records(records: DataFrame, manifest: DataFrame) -> DataFrame:
     nothing = F.array().cast(STEPS)
     trees = _with_ways(top, top.select("no").distinct().withColumn("steps", nothing))
     ways = trees.mapInArrow(_unfold, f"no long, builder long, steps {STEPS}").select((F.col("builder") + 1).alias("no"), "steps")
-    root = top.where(F.col("n") <= LEAVES).select(_root().alias("root"))
+    root = top.where(F.col("n") <= LEAVES).select(_root()).first()
     logs = manifest.where("tree = 'part'")
-    subroots = logs.where(F.col("n") <= LEAVES).select("no", "part", _root().alias("subroot"))
-    # ``root`` is a single row.
-    parts = stored(subroots.join(F.broadcast(root)), "merkle-roots")
+    parts = stored(logs.where(F.col("n") <= LEAVES).select(
+        "no", "part", _root().alias("subroot"), F.lit(root and root[0]).cast("string").alias("root")), "merkle-roots")
     builders = _with_ways(logs, stored(ways, "merkle-ways")).select("no", "builder", "n", "nodes", "steps") \
         .join(parts.select("no", "subroot", "root"), "no")
     ranked, _ = _ranked(records.select("part", "key", "digest"))
