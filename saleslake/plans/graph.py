@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from saleslake import session as S
 from saleslake.operators import graph as G
+from saleslake.operators import links as L
 from saleslake.sinks.files import print_lines
 from saleslake.sources.tables import read_table
 
@@ -51,6 +52,18 @@ def in_degrees(spark: SparkSession, folder: str) -> DataFrame:
     return G.in_degrees(_tables(spark, folder)[1])
 
 
+def pagerank(spark: SparkSession, folder: str, tolerance: float = 0.002) -> DataFrame:
+    """The rank of every vertex by the links that point to it; ranks add up to the number of vertices."""
+    vertices, edges = _tables(spark, folder)
+    return L.pagerank(G.build_vertices(vertices, edges), edges, tolerance)
+
+
+def connected_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The least vertex id that each vertex is joined to by edges of any direction."""
+    vertices, edges = _tables(spark, folder)
+    return L.connected_components(G.build_vertices(vertices, edges), edges)
+
+
 def graph_demo(spark: SparkSession, folder: str, echo: bool = True) -> DataFrame:
     """Build the graph and print each view from the tasks that hold it; returns the triplet lines.
 

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC calendar fields, a repeated JSON member
 # keeping its last value, and adaptive execution for skewed keys.
@@ -71,3 +71,14 @@ def work_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the shared work folder for one run."""
     return os.path.join(work_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a new table under the shared work folder and read it back.
+
+    A job of many rounds stores each round's rows this way: plans stay short,
+    and a lost executor costs only the round it was working on.
+    """
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
