@@ -52,12 +52,14 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tolerance: float = 0.002, st
     least = 1 - DAMPING
     while True:
         for _ in range(steps):
-            sent = scores.where("shares > 0").select("id", "score", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
-            passed = sent.join(links, (sent["id"] == links["src"]) & (sent["share"] == links["share"])).select(
-                F.col("dst").alias("id"), (DAMPING * F.col("score") * F.col("weight")).alias("part"))
-            own = scores.select("id", F.lit(least).alias("part"), "shares", F.col("score").alias("before"))
-            scores = own.unionByName(passed, allowMissingColumns=True).groupBy("id").agg(
-                F.max("shares").alias("shares"), F.sum("part").alias("score"), F.max("before").alias("before"))
+            # Share -1 has no links and keeps the vertex itself. Each pass reads the scores once, so plans grow by one join.
+            sent = scores.withColumn("share", F.explode(F.sequence(F.lit(-1), F.col("shares") - 1)))
+            own = F.col("sent.share") < 0
+            passed = sent.alias("sent").join(links.alias("links"), F.expr("sent.id = links.src and sent.share = links.share"), "left")
+            scores = passed.select(
+                F.when(own, F.col("id")).otherwise(F.col("dst")).alias("id"), F.when(own, F.col("shares")).alias("shares"),
+                F.when(own, least).otherwise(DAMPING * F.col("score") * F.col("weight")).alias("part"), F.when(own, F.col("score")).alias("before"),
+            ).groupBy("id").agg(F.max("shares").alias("shares"), F.sum("part").alias("score"), F.max("before").alias("before"))
         scores = written(scores, "scores")
         moved, total, count = scores.agg(F.max(F.abs(F.col("score") - F.col("before"))), F.sum("score"), F.count("*")).first()
         if not count or moved <= tolerance * least:
