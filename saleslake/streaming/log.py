@@ -13,6 +13,7 @@ from saleslake.operators.orders import POSITION
 from saleslake.sources.tables import LEDGER_SCHEMA, read_table
 from saleslake.sinks.files import print_lines
 from saleslake.streaming import runner as R
+from saleslake.streaming.records import first_captures
 from saleslake.streaming.orders import log_stream
 
 
@@ -115,31 +116,27 @@ def start_arrival_counts(stream: DataFrame, target: str, checkpoint: str, length
                          slide_ms: int = 60_000, echo: bool = True, available_now: bool = True, every: str | None = None):
     """Count distinct records per sliding arrival window; updated counts are printed and saved.
 
-    Every batch saves the positions it read and counts the windows it touched
-    anew from all saved positions, so copies and late records are counted right.
+    Each batch adds the records that are new to the counts of the windows they
+    fall in, and reads back only the days of those windows. Copies count once and
+    late records still count.
     """
-    window = F.window("timestamp", f"{int(length_ms)} milliseconds", f"{int(slide_ms)} milliseconds").alias("w")
-    reach = F.expr(f"INTERVAL {int(length_ms)} MILLISECONDS")
-    seen_dir = os.path.join(target, "positions")
+    window = F.window(F.timestamp_millis("arrival_ms"), f"{int(length_ms)} milliseconds", f"{int(slide_ms)} milliseconds")
+    counts_dir = os.path.join(target, "counts")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*POSITION, "timestamp").dropDuplicates(POSITION).persist()
-        R.write_batch(rows, seen_dir, batch_id)
-        first, last = rows.agg(F.min("timestamp"), F.max("timestamp")).first()
-        if first is not None:
-            seen = R.read_batches(batch.sparkSession, seen_dir) \
-                .where((F.col("timestamp") >= F.lit(first) - reach) & (F.col("timestamp") <= F.lit(last) + reach)) \
-                .dropDuplicates(POSITION)
-            touched = rows.select(window).distinct()
-            counts = seen.groupBy(window).agg(F.count("*").alias("records")).join(touched, "w", "left_semi").select(
-                F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "records")
-            R.write_batch(counts, os.path.join(target, "counts"), batch_id)
+        changes = batch.groupBy(window.alias("w")).agg(F.count("*").alias("records")).select(
+            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "records").persist()
+        keys = ["window_start", "window_end"]
+        totals = R.add_changes(changes, os.path.join(target, "changes"), batch_id, "window_start", keys, ["records"])
+        if totals is not None:
+            R.write_batch(totals.join(changes.select(*keys), keys, "left_semi"), counts_dir, batch_id)
             if echo:
-                print_lines(R.read_batch(batch.sparkSession, os.path.join(target, "counts"), batch_id).select(
+                print_lines(R.read_batch(batch.sparkSession, counts_dir, batch_id).select(
                     F.format_string("%s %d", F.col("window_start").cast("string"), F.col("records")).alias("line")))
-        rows.unpersist()
+        changes.unpersist()
 
-    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    records = first_captures(stream.select(*POSITION, F.unix_millis("timestamp").alias("arrival_ms")))
+    writer = records.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return R.start(writer, available_now, every)
 
 

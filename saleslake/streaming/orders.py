@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saleslake import session as S
@@ -20,9 +20,11 @@ from saleslake.operators import orders as O
 from saleslake.sources.tables import (CELL_SCHEMA, LOG_SCHEMA, read_stream_folder, read_stream_table,
                                       read_table)
 from saleslake.streaming import runner as R
+from saleslake.streaming.records import first_captures
 
 # An hour's total stops changing this long after the greatest event time seen.
-SALES_LATENESS = "70 minutes"
+SALES_LATENESS_MINUTES = 70
+HOUR_MS, DAY_MS = 3_600_000, 86_400_000
 SALES_FAMILY, SALES_QUALIFIER = "cf", "sumAmount"
 
 
@@ -131,60 +133,67 @@ def order_quarantine(spark: SparkSession, folder: str, target: str | None = None
 
 # ---------------------------------------------------------------- live sales
 
+def _captured_orders(stream: DataFrame) -> DataFrame:
+    """Accepted orders of the stream, each record once, in types that keep their value in Arrow.
+
+    An amount that the sales table can't hold has -1 cents.
+    """
+    return first_captures(O.accepted_orders(stream).select(
+        *O.POSITION, "area_code", "city_code", F.coalesce((F.col("amount") * 100).cast("bigint"), F.lit(-1)).alias("cents"),
+        "event_ms", F.unix_millis("timestamp").alias("arrival_ms")))
+
+
+def _hourly_changes(orders: DataFrame, *codes: str) -> DataFrame:
+    """Per hour and code: the exact sum of amounts, the orders, and those whose amount is oversized."""
+    rows = orders.withColumn("hour", F.date_trunc("hour", F.timestamp_millis("event_ms")))
+    whole = F.when(F.col("cents") >= 0, F.col("cents")).cast("decimal(28,0)")
+    return rows.groupBy("hour", *codes).agg(
+        F.coalesce(F.sum(whole), F.lit(0)).cast("decimal(28,0)").alias("cents"), F.count("*").alias("orders"),
+        F.count_if(F.col("cents") < 0).alias("oversized"))
+
+
+def _money(cents: str, oversized: str) -> Column:
+    """The sum as the sales table holds it, or null if it can't."""
+    return F.when(F.col(oversized) == 0, (F.col(cents) / 100).try_cast("decimal(18,2)"))
+
+
 def start_live_sales(stream: DataFrame, target: str, checkpoint: str,
                      available_now: bool = True, every: str | None = None,
-                     lateness: str = SALES_LATENESS):
+                     lateness_minutes: int = SALES_LATENESS_MINUTES):
     """Keep per event hour and city the payment total, upserted as ``sumAmount`` cells.
 
-    The window state is keyed by (hour, city, record position), which both
-    drops copies of a record and drops orders whose hour closed
-    ``lateness`` after the greatest event time seen. Each batch appends its
-    new orders to a fact table laid out by day, then batch and attempt,
-    recomputes the totals of the hours and cities it touched from the facts
-    of the touched days only, and upserts them into the sales cell table
-    with the batch id as version. A replayed batch writes a newer attempt,
-    which supersedes the earlier one; nothing is deleted.
+    Each batch adds its new orders' sums to those of earlier batches and upserts
+    the totals of the hours and cities it touched, with the batch id as version.
+    Copies of a record count once. An hour closes ``lateness_minutes`` after the
+    greatest event time of all earlier batches; later orders for it are dropped.
+    An event time over a day ahead of its arrival closes no hour.
+
+    A total that is too large for the sales table gets a null, which hides the
+    key from readers until it is repaired; all other totals go on.
     """
-    orders = O.accepted_orders(stream).select(*O.POSITION, "city_code", "amount", "event_ts")
-    keyed = (orders.withWatermark("event_ts", lateness)
-             .groupBy(F.window("event_ts", "1 hour").alias("w"), "city_code", *O.POSITION)
-             .agg(F.max("amount").alias("amount")))
-    facts_dir, cells_dir = os.path.join(target, "facts"), os.path.join(target, "sales_cells")
+    changes_dir, cells_dir, seen_dir = (os.path.join(target, name) for name in ("changes", "sales_cells", "greatest_event"))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch.persist()
-        attempt = R.new_attempt()
-        facts = batch.select(F.col("w.start").alias("hour"), "city_code", *O.POSITION, "amount",
-                             F.date_format(F.col("w.start"), "yyyyMMdd").alias("day"),
-                             F.lit(batch_id).alias("batch_id"), F.lit(attempt).alias("attempt"))
-        touched = facts.select("hour", "city_code", "day").distinct().persist()
-        # Days of one batch's open hours: a handful, so the list is read to pick folders.
-        days = [r.day for r in touched.select("day").distinct().collect()]
-        if not days:
-            touched.unpersist()
-            batch.unpersist()
-            return
-        facts.write.mode("append").partitionBy("day", "batch_id", "attempt") \
-            .parquet(facts_dir)
-        stored = spark.read.option("basePath", facts_dir) \
-            .parquet(*[os.path.join(facts_dir, f"day={d}") for d in days]) \
-            .withColumn("attempt", F.col("attempt").cast("string"))
-        newest = stored.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-        current = stored.join(newest, ["batch_id", "attempt"], "left_semi")
-        relevant = current.join(touched.drop("day"), ["hour", "city_code"], "left_semi")
-        totals = O.distinct_records(relevant.select("hour", "city_code", *O.POSITION, "amount")) \
-            .groupBy("hour", "city_code").agg(F.sum("amount").alias("s"))
-        cells = totals.select(O.hour_key(F.col("hour"), F.col("city_code")).alias("row_key"),
-                              F.lit(SALES_FAMILY).alias("family"), F.lit(SALES_QUALIFIER).alias("qualifier"),
-                              F.col("s").cast("decimal(18,2)").cast("string").alias("value"),
-                              F.lit(batch_id).cast("bigint").alias("version"))
-        R.write_batch(cells, cells_dir, batch_id)
-        touched.unpersist()
+        # One row per batch.
+        before = R.read_batch(batch.sparkSession, seen_dir, batch_id - 1)
+        greatest = before.first().event_ms if before else None
+        credible = F.when(F.col("event_ms") <= F.col("arrival_ms") + DAY_MS, F.col("event_ms"))
+        R.write_batch(batch.agg(F.greatest(F.max(credible), F.lit(greatest).cast("bigint")).alias("event_ms")), seen_dir, batch_id)
+        closed = F.lit(greatest - lateness_minutes * 60_000 if greatest is not None else None).cast("bigint")
+        hour_end = (F.floor(F.col("event_ms") / HOUR_MS) + 1) * HOUR_MS
+        changes = _hourly_changes(batch.where(closed.isNull() | (hour_end > closed)), "city_code").persist()
+        totals = R.add_changes(changes, changes_dir, batch_id, "hour", ["hour", "city_code"], ["cents", "oversized"])
+        if totals is not None:
+            cells = totals.join(changes.select("hour", "city_code"), ["hour", "city_code"], "left_semi").select(
+                O.hour_key(F.col("hour"), F.col("city_code")).alias("row_key"), F.lit(SALES_FAMILY).alias("family"),
+                F.lit(SALES_QUALIFIER).alias("qualifier"), _money("cents", "oversized").cast("string").alias("value"),
+                F.lit(batch_id).cast("bigint").alias("version"))
+            R.write_batch(cells, cells_dir, batch_id)
+        changes.unpersist()
         batch.unpersist()
 
-    writer = keyed.writeStream.outputMode("update").foreachBatch(each_batch) \
-        .option("checkpointLocation", checkpoint)
+    writer = _captured_orders(stream).writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return R.start(writer, available_now, every)
 
 
@@ -196,7 +205,7 @@ def sales_table(spark: SparkSession, target: str) -> DataFrame:
     return current.select(
         "row_key", F.to_timestamp(F.substring("row_key", 1, 10), "yyyyMMddHH").alias("hour"),
         F.expr("substring(row_key, 12)").alias("city_code"),
-        F.col("value").cast("decimal(18,2)").alias("sum_amount"))
+        F.col("value").cast("decimal(18,2)").alias("sum_amount")).where("sum_amount is not null")
 
 
 def live_hourly_sales(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -223,3 +232,54 @@ def restart_hourly_sales(spark: SparkSession, folder: str, target: str | None =
     second = log_stream(spark, replay, staged=True, max_files_per_trigger=1)
     R.run_available(lambda: start_live_sales(second, target, checkpoint))
     return sales_table(spark, target)
+
+
+# ---------------------------------------------------------------- area and city totals
+
+REGION_SCHEMA = ("level STRING, code STRING, hour TIMESTAMP, hour_amount DECIMAL(18,2), orders BIGINT, "
+                 "day_amount DECIMAL(18,2), day DATE")
+
+
+def start_region_sales(stream: DataFrame, target: str, checkpoint: str,
+                       available_now: bool = True, every: str | None = "5 minutes"):
+    """Keep for every area and every city each hour's sales and the day's running total.
+
+    Each batch adds its new orders to the hours they belong to, however late
+    they are, and upserts all hours of the days and codes it touched, as a late
+    order also raises the running totals of the hours after its own. Copies of a
+    record count once.
+    """
+    changes_dir, sales_dir = os.path.join(target, "region_changes"), os.path.join(target, "region_sales")
+    day = ["level", "code", "day"]
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        levels = F.array(F.struct(F.lit("area").alias("level"), F.col("area_code").alias("code")),
+                         F.struct(F.lit("city").alias("level"), F.col("city_code").alias("code")))
+        changes = _hourly_changes(batch.select("*", F.inline(levels)), "level", "code").persist()
+        totals = R.add_changes(changes, changes_dir, batch_id, "hour", ["level", "code", "hour"], ["cents", "orders", "oversized"])
+        if totals is not None:
+            touched = changes.select("level", "code", F.to_date("hour").alias("day")).distinct()
+            # At most 24 rows per code and day.
+            until = Window.partitionBy(*day).orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+            sums = totals.withColumn("day", F.to_date("hour")).join(touched, day, "left_semi") \
+                .withColumns({"day_cents": F.sum("cents").over(until), "day_oversized": F.sum("oversized").over(until)})
+            R.write_batch(sums.select("level", "code", "hour", _money("cents", "oversized").alias("hour_amount"), "orders",
+                                      _money("day_cents", "day_oversized").alias("day_amount"), "day"), sales_dir, batch_id)
+        changes.unpersist()
+
+    writer = _captured_orders(stream).writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    return R.start(writer, available_now, every)
+
+
+def region_table(spark: SparkSession, target: str) -> DataFrame:
+    """The newest sales of every area and city, by hour. Sums that the columns can't hold are null."""
+    rows = R.read_batches(spark, os.path.join(target, "region_sales"), REGION_SCHEMA)
+    return R.latest_per_key(rows, ["level", "code", "hour"], ["hour_amount", "orders", "day_amount"])
+
+
+def live_region_sales(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Run the area and city totals over the whole log; returns the sales table."""
+    target = target or S.work_dir(spark, "live_region_sales")
+    stream = log_stream(spark, folder)
+    R.run_available(lambda: start_region_sales(stream, target, os.path.join(target, "checkpoint")))
+    return region_table(spark, target)
