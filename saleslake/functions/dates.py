@@ -6,7 +6,7 @@ as SQL functions callable by name. All calendar work is in UTC.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _SIGNED_INT = r"^[+-]?[0-9]+$"
@@ -63,6 +63,28 @@ def expand_spans(spans: DataFrame, id_col: str = "span_id", start_col: str = "st
                        F.expr("date_format(day_ts, _fmt)").alias("day"))
 
 
+def days_covered(spans: DataFrame) -> DataFrame:
+    """(day, spans): how many date ranges cover each calendar day, for days that any covers.
+
+    Ranges are those of :func:`expand_spans`, but not expanded: each adds one on
+    its first day and takes it back after its last, and a running sum over the
+    days gives the number. Repeated rows of a range count once.
+    """
+    start = parse_bound(F.col("start_date"), F.col("start_fmt"))
+    end = parse_bound(F.col("end_date"), F.col("end_fmt"))
+    ranges = spans.select("span_id", start.alias("start"), end.alias("end")).where("start <= end").distinct()
+    # A range keeps its start's time of day, so its last day may be the one before its end's.
+    length = F.expr("int((unix_micros(end) - unix_micros(start)) div 86400000000)")
+    first = F.to_date("start")
+    changes = ranges.select(F.inline(F.array(F.struct(first.alias("day"), F.lit(1).alias("change")),
+                                             F.struct(F.date_add(first, length + 1).alias("day"), F.lit(-1).alias("change")))))
+    # One row per calendar day at most, whatever the number of ranges.
+    by_day = changes.groupBy("day").agg(F.sum("change").alias("change"))
+    order = Window.orderBy("day")
+    levels = by_day.select("day", F.sum("change").over(order).alias("spans"), F.lead("day").over(order).alias("next"))
+    return levels.where("spans > 0").select(F.explode(F.sequence("day", F.date_sub("next", 1))).alias("day"), "spans")
+
+
 def unparsable_spans(spans: DataFrame, id_col: str = "span_id", start_col: str = "start_date",
                      start_fmt: str = "start_fmt", end_col: str = "end_date",
                      end_fmt: str = "end_fmt") -> DataFrame:

@@ -92,6 +92,30 @@ def cell_versions(cells: DataFrame, n: int = 1) -> DataFrame:
     return ranked.where(F.col("rank") <= n).select(*CELL, "rank", "version", "value")
 
 
+def value_periods(cells: DataFrame, puts: DataFrame, family: str, qualifier: str) -> DataFrame:
+    """(row_key, valid_from, valid_to, value): which value each row's cell held from when to when.
+
+    Periods follow from the versions of stored cells and writes, chosen as in
+    :func:`upsert_cells` where versions are equal. Consecutive writes of one
+    value make one period, which ends where the next begins; the last has no end.
+
+    Repeated values are dropped within each day first, so that a cell written
+    very often brings only its changes to the window over all its versions.
+    """
+    chosen = (F.col("family") == family) & (F.col("qualifier") == qualifier)
+    writes = cells.where(chosen).select("row_key", "version", "value", F.lit(0).alias("_src")).unionByName(
+        puts.where(chosen).select("row_key", "version", "value", F.lit(1).alias("_src")))
+    values = writes.groupBy("row_key", "version").agg(F.max(F.struct("_src", "value"))["value"].alias("value"))
+
+    def changes(rows: DataFrame, window: Window) -> DataFrame:
+        before = F.lag(F.struct("value")).over(window)
+        return rows.withColumn("_before", before).where(~F.col("_before").eqNullSafe(F.struct("value"))).drop("_before")
+    by_day = Window.partitionBy("row_key", F.floor(F.col("version") / 86_400_000)).orderBy("version")
+    by_row = Window.partitionBy("row_key").orderBy("version")
+    return changes(changes(values, by_day), by_row).select(
+        "row_key", F.col("version").alias("valid_from"), F.lead("version").over(by_row).alias("valid_to"), "value")
+
+
 def row_maps(cells: DataFrame, keys: DataFrame, family: str = "colFmly",
              qualifiers: Sequence[str] | None = None, key_col: str = "city_code") -> DataFrame:
     """One row per key: a map from qualifier to current value within ``family``.

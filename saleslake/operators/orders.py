@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleslake.functions import messages as M
@@ -206,44 +206,76 @@ def _sales_rows(log: DataFrame, *cols: str) -> DataFrame:
     return distinct_records(accepted_orders(log).select(*POSITION, "amount", "event_ts", *cols))
 
 
+def _totals(rows: DataFrame, *keys: str) -> DataFrame:
+    """Per key sum_amount, orders and oversized_orders.
+
+    sum_amount is the exact total, or null if DECIMAL(18,2) can't hold it or one
+    of the amounts, which oversized_orders counts.
+    """
+    sums = rows.groupBy(*keys).agg(F.sum("amount").alias("_sum"), F.count(F.lit(1)).alias("orders"),
+                                   F.count_if(F.col("amount").isNull()).alias("oversized_orders"))
+    return sums.withColumn("sum_amount", F.when(F.col("oversized_orders") == 0, F.col("_sum").try_cast("decimal(18,2)"))).drop("_sum")
+
+
+def held_totals(rows: DataFrame, *keys: str) -> DataFrame:
+    """The totals that the sales table can hold; :func:`oversized_sales` lists the others."""
+    return _totals(rows, *keys).where(F.col("sum_amount").isNotNull())
+
+
+def hourly_totals(log: DataFrame) -> DataFrame:
+    """Total per event-time hour and city over distinct accepted orders; null where it is too large."""
+    return _totals(_sales_rows(log, "city_code").withColumn("hour", F.date_trunc("hour", "event_ts")), "hour", "city_code")
+
+
 def hourly_city_sales(log: DataFrame) -> DataFrame:
-    """Exact payment total per event-time hour and city over distinct accepted orders."""
-    rows = _sales_rows(log, "city_code").withColumn("hour", F.date_trunc("hour", "event_ts"))
-    sums = rows.groupBy("hour", "city_code").agg(F.sum("amount").alias("sum_amount"))
-    return sums.select(hour_key(F.col("hour"), F.col("city_code")).alias("row_key"), "hour", "city_code",
-                       F.col("sum_amount").cast("decimal(18,2)").alias("sum_amount"))
+    """Exact payment total per event-time hour and city, without totals that are too large."""
+    return hourly_totals(log).where(F.col("sum_amount").isNotNull()).select(
+        hour_key(F.col("hour"), F.col("city_code")).alias("row_key"), "hour", "city_code", "sum_amount")
+
+
+def oversized_sales(log: DataFrame) -> DataFrame:
+    """Hours and cities whose total the sales table can't hold, with how many single amounts it can't hold."""
+    return hourly_totals(log).where(F.col("sum_amount").isNull()).select(
+        hour_key(F.col("hour"), F.col("city_code")).alias("row_key"), "hour", "city_code", "orders", "oversized_orders")
 
 
 def area_hourly_sales(log: DataFrame) -> DataFrame:
     """Payment total and order count per event-time hour and sales area."""
-    rows = _sales_rows(log, "area_code").withColumn("hour", F.date_trunc("hour", "event_ts"))
-    sums = rows.groupBy("hour", "area_code").agg(F.sum("amount").alias("sum_amount"),
-                                                  F.count(F.lit(1)).alias("orders"))
-    return sums.select(hour_key(F.col("hour"), F.col("area_code")).alias("row_key"), "hour", "area_code",
-                       F.col("sum_amount").cast("decimal(18,2)").alias("sum_amount"), "orders")
+    sums = held_totals(_sales_rows(log, "area_code").withColumn("hour", F.date_trunc("hour", "event_ts")), "hour", "area_code")
+    return sums.select(hour_key(F.col("hour"), F.col("area_code")).alias("row_key"), "hour", "area_code", "sum_amount", "orders")
+
+
+def top_goods_by_area(log: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` goods of each sales area and day with the greatest sales; equal sums by goods code.
+
+    Each task keeps only the first ``k`` goods it has of an area before they are
+    ranked together, so an area of many goods is never sorted as a whole.
+    """
+    rows = _sales_rows(log, "area_code", "general_gds_code").withColumn("day", F.to_date("event_ts"))
+    best = Window.partitionBy("day", "area_code").orderBy(F.col("sum_amount").desc(), "general_gds_code")
+    ranked = held_totals(rows, "day", "area_code", "general_gds_code").withColumn("rank", F.row_number().over(best))
+    return ranked.where(F.col("rank") <= k).select("day", "area_code", "rank", "general_gds_code", "sum_amount", "orders")
 
 
 def daily_running_sales(hourly: DataFrame) -> DataFrame:
     """Running total per city within each UTC day, from the hourly city totals.
 
     The window is partitioned by (city, day), so no partition holds more
-    than 24 rows, however skewed the cities are.
+    than 24 rows, however skewed the cities are. Hours from an oversized total
+    on are left out, as the sum up to them is oversized too.
     """
-    from pyspark.sql import Window
     day = F.to_date("hour")
     w = Window.partitionBy("city_code", "day").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
     rows = hourly.select("city_code", day.alias("day"), "hour", F.col("sum_amount").alias("hour_amount"))
-    return rows.withColumn("running_amount", F.sum("hour_amount").over(w).cast("decimal(18,2)"))
+    total = F.when(F.count_if(F.col("hour_amount").isNull()).over(w) == 0, F.sum("hour_amount").over(w).try_cast("decimal(18,2)"))
+    return rows.withColumn("running_amount", total).where(F.col("running_amount").isNotNull())
 
 
 def quarterly_city_sales(log: DataFrame) -> DataFrame:
     """Payment total and order count per city and calendar quarter of the event date."""
     rows = _sales_rows(log, "city_code").withColumn(
         "quarter_begin", quarter_begin(F.date_format("event_ts", "yyyyMMdd")))
-    sums = rows.groupBy("quarter_begin", "city_code").agg(F.sum("amount").alias("sum_amount"),
-                                                           F.count(F.lit(1)).alias("orders"))
-    return sums.select("quarter_begin", "city_code",
-                       F.col("sum_amount").cast("decimal(18,2)").alias("sum_amount"), "orders")
+    return held_totals(rows, "quarter_begin", "city_code").select("quarter_begin", "city_code", "sum_amount", "orders")
 
 
 def hourly_sales_snapshot(log: DataFrame, as_of, window_minutes: int = 70) -> DataFrame:
@@ -258,9 +290,7 @@ def hourly_sales_snapshot(log: DataFrame, as_of, window_minutes: int = 70) -> Da
     arrived = log.where((F.col("timestamp") >= start) & (F.col("timestamp") < as_of_ts))
     hour = F.date_trunc("hour", as_of_ts)
     rows = _sales_rows(arrived, "city_code").where(F.date_trunc("hour", "event_ts") == hour)
-    sums = rows.groupBy("city_code").agg(F.sum("amount").alias("sum_amount"))
-    return sums.select(hour_key(hour, F.col("city_code")).alias("row_key"), "city_code",
-                       F.col("sum_amount").cast("decimal(18,2)").alias("sum_amount"))
+    return held_totals(rows, "city_code").select(hour_key(hour, F.col("city_code")).alias("row_key"), "city_code", "sum_amount")
 
 
 def late_order_report(log: DataFrame, max_delay_ms: int = 70 * 60 * 1000) -> DataFrame:

@@ -75,6 +75,12 @@ def upsert_cells(spark: SparkSession, folder: str, target: str | None = None) ->
     return spark.read.parquet(target)
 
 
+def city_name_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods in which each city code carried a name, from the stored cells and the incoming writes."""
+    periods = C.value_periods(_read(spark, folder, "city_cells"), _read(spark, folder, "city_puts"), O.CITY_FAMILY, O.CITY_NAME_QUALIFIER)
+    return periods.select(F.col("row_key").alias("city_code"), "valid_from", "valid_to", F.col("value").alias("city_name"))
+
+
 def enrich_with_refreshed_cities(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted orders named from the city dimension after the incoming writes."""
     refreshed = C.upsert_cells(_read(spark, folder, "city_cells"), _read(spark, folder, "city_puts"))
@@ -112,3 +118,15 @@ FROM (SELECT row_key, family, qualifier, value, version, 0 AS src FROM city_cell
 QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier
                            ORDER BY version DESC, src DESC, value DESC) = 1
 """
+
+CITY_NAME_PERIODS_SQL = """
+WITH writes AS (SELECT row_key, version, value, 0 AS src FROM city_cells WHERE family = 'colFmly' AND qualifier = 'city_nm'
+                UNION ALL
+                SELECT row_key, version, value, 1 AS src FROM city_puts WHERE family = 'colFmly' AND qualifier = 'city_nm'),
+     chosen AS (SELECT * FROM writes
+                QUALIFY row_number() OVER (PARTITION BY row_key, version ORDER BY src DESC, value DESC) = 1),
+     changes AS (SELECT * FROM chosen QUALIFY lag(value) OVER (PARTITION BY row_key ORDER BY version) IS DISTINCT FROM value)
+SELECT row_key AS city_code, version AS valid_from, lead(version) OVER (PARTITION BY row_key ORDER BY version) AS valid_to,
+       value AS city_name
+FROM changes
+"""

@@ -47,8 +47,7 @@ def unparsable_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_span_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Number of ranges covering each calendar day (UTC)."""
-    days = D.expand_spans(_spans(spark, folder)).select("span_id", F.to_date("day_ts").alias("day"))
-    return days.groupBy("day").agg(F.count_distinct("span_id").alias("spans"))
+    return D.days_covered(_spans(spark, folder))
 
 
 # The day list of every range tagged with the quarter start of each day.

@@ -102,6 +102,16 @@ def hourly_city_sales(spark: SparkSession, folder: str) -> DataFrame:
     return O.hourly_city_sales(_log(spark, folder))
 
 
+def oversized_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours and cities whose total is too large for the sales table and missing from all sales jobs."""
+    return O.oversized_sales(_log(spark, folder))
+
+
+def top_goods_by_area(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The best-selling goods of each sales area and day."""
+    return O.top_goods_by_area(_log(spark, folder), k)
+
+
 def area_hourly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Exact payment total and order count per event hour and sales area."""
     return O.area_hourly_sales(_log(spark, folder))
@@ -109,7 +119,7 @@ def area_hourly_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_running_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Running payment total per city within each UTC day, hour by hour."""
-    return O.daily_running_sales(O.hourly_city_sales(_log(spark, folder)))
+    return O.daily_running_sales(O.hourly_totals(_log(spark, folder)))
 
 
 def quarterly_city_sales(spark: SparkSession, folder: str) -> DataFrame:
