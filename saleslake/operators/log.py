@@ -100,6 +100,19 @@ def resume_from_ledger(ledger: DataFrame, log: DataFrame, groupid: str = "sales_
     return joined.where(keep).select(*POSITION, "key", "value")
 
 
+def starting_offsets(ledger: DataFrame, log: DataFrame, groupid: str, topic: str = "orders_raw", reset: str = "earliest") -> DataFrame:
+    """(topic, prt, offset): where a resuming group starts in every partition that has records of ``topic``.
+
+    A partition without a saved offset starts at the log's mark for its start
+    (-2, 'earliest') or its end (-1, 'latest').
+    :func:`saleslake.sources.topic.starting_offsets_json` gives the same positions as the topic reader takes them.
+    """
+    mark = {"earliest": -2, "latest": -1}[reset]
+    partitions = log.where(F.col("topic") == topic).select("topic", F.col("partition").alias("prt")).distinct()
+    return partitions.join(read_offset_ledger(ledger, topic, groupid), "prt", "left").select(
+        "topic", "prt", F.coalesce("offset", F.lit(mark)).cast("bigint").alias("offset"))
+
+
 def consumer_lag(ledger: DataFrame, log: DataFrame) -> DataFrame:
     """How far each saved position is behind the end of the log."""
     saved = saved_offsets(ledger).withColumnRenamed("offset", "saved_offset")

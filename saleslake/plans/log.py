@@ -61,6 +61,12 @@ def resume_from_ledger(spark: SparkSession, folder: str, groupid: str = "sales_l
                                 groupid, topic, reset)
 
 
+def starting_offsets(spark: SparkSession, folder: str, groupid: str = "grp_000_00000",
+                     topic: str = "orders_raw", reset: str = "earliest") -> DataFrame:
+    """The position from which a resuming group must start in every partition, saved or not."""
+    return L.starting_offsets(_read(spark, folder, "offset_ledger"), _read(spark, folder, "order_log"), groupid, topic, reset)
+
+
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     """How far every saved position is behind the end of its log partition."""
     return L.consumer_lag(_read(spark, folder, "offset_ledger"), _read(spark, folder, "order_log"))
@@ -111,6 +117,13 @@ FROM order_log l LEFT JOIN saved s ON l.partition = s.prt
 WHERE l.topic = 'orders_raw' AND (s.saved IS NULL OR l."offset" >= s.saved)
 """
 
+STARTING_OFFSETS_SQL = """
+WITH saved AS (SELECT prt, max("offset") AS saved FROM offset_ledger
+               WHERE topic = 'orders_raw' AND groupid = 'grp_000_00000' GROUP BY prt)
+SELECT DISTINCT l.topic, l.partition AS prt, coalesce(s.saved, -2) AS "offset"
+FROM order_log l LEFT JOIN saved s ON l.partition = s.prt WHERE l.topic = 'orders_raw'
+"""
+
 CONSUMER_LAG_SQL = """
 WITH saved AS (SELECT topic, groupid, prt, max("offset") AS saved_offset FROM offset_ledger GROUP BY ALL),
      ends AS (SELECT topic, partition AS prt, min("offset") AS start_offset, max("offset") + 1 AS end_offset

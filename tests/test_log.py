@@ -1,10 +1,12 @@
 import datetime as dt
+import json
 
 import duckdb
 
 from conftest import make_log
 from saleslake.operators import log as L
 from saleslake.sources.tables import read_table
+from saleslake.sources.topic import starting_offsets_json
 
 LEDGER = "topic string, groupid string, prt int, offset bigint"
 
@@ -47,3 +49,13 @@ def test_log_jobs_match_reference(spark, small):
     got = {int(r.batch_start.replace(tzinfo=dt.timezone.utc).timestamp() * 1000) // 5000: r.records
            for r in L.batch_counts(log).collect()}
     assert got == dict(batches)
+
+
+def test_starting_offsets_mark_partitions_without_a_saved_position(spark):
+    log = spark.createDataFrame([("t", p, 5) for p in (0, 1, 1, 2)] + [("other", 9, 1)], "topic string, partition int, offset long")
+    ledger = spark.createDataFrame([("t", "g", 1, 7), ("t", "g", 1, 90), ("t", "g", 8, 3), ("t", "h", 0, 4)],
+                                   "topic string, groupid string, prt int, offset long")
+    for reset, mark in (("earliest", -2), ("latest", -1)):
+        starts = L.starting_offsets(ledger, log, "g", "t", reset)
+        assert sorted(map(tuple, starts.collect())) == [("t", 0, mark), ("t", 1, 90), ("t", 2, mark)]
+        assert json.loads(starting_offsets_json(starts, "t")) == {"t": {"0": mark, "1": 90, "2": mark}}

@@ -110,3 +110,15 @@ def test_feed_to_sales_reconciles_and_replaces_a_rerun(spark, folder, tmp_path):
     cleaned = R.read_batches(spark, f"{target}/cleaned")
     assert cleaned.count() == sum(n for _, n in expected.values())
     assert all(json.loads(r.value)["id"] == r.key for r in cleaned.collect())
+
+
+def test_published_orders_are_messages_keyed_by_id(spark, folder):
+    named = {(r.partition, r.offset): r for r in P.enrich_city(spark, folder).collect()}
+    fields = {(r.partition, r.offset): r for r in O.decode_records(read_table(spark, folder, "order_log")).collect()}
+    messages = P.write_topic(spark, folder).collect()
+    assert len(messages) == len(named)
+    for m in messages:
+        at = (m.source_partition, m.source_offset)
+        expected = {**fields[at].asDict(), "city_name": named[at].city_name}
+        assert m.key == named[at].id
+        assert json.loads(m.value) == {k: v for k, v in expected.items() if k not in O.POSITION and v is not None}
