@@ -37,10 +37,10 @@ def log_stream(spark: SparkSession, folder: str, staged: bool = False,
     return read_stream_table(spark, folder, "order_log", LOG_SCHEMA, max_files_per_trigger)
 
 
-def stage_log(spark: SparkSession, folder: str, files: int, target: str | None = None) -> str:
-    """Replay folder holding the recorded log in ``files`` arrival-ordered files."""
+def stage_log(spark: SparkSession, folder: str, chunks: int, target: str | None = None, parts: int = 1) -> str:
+    """Replay folder holding the recorded log in ``chunks`` arrival-ordered chunks of ``parts`` files."""
     target = target or S.work_dir(spark, "order_log_replay")
-    return R.stage_replay(read_table(spark, folder, "order_log"), target, "timestamp", files)
+    return R.stage_replay(read_table(spark, folder, "order_log"), target, "timestamp", chunks, parts)
 
 
 # ---------------------------------------------------------------- topic reader
@@ -217,19 +217,20 @@ def live_hourly_sales(spark: SparkSession, folder: str, target: str | None = Non
 
 
 def restart_hourly_sales(spark: SparkSession, folder: str, target: str | None = None,
-                         files: int = 4, stop_after: int = 2) -> DataFrame:
+                         chunks: int = 4, stop_after: int = 2) -> DataFrame:
     """Run live sales over an arrival-ordered replay, stop it mid-stream, restart it.
 
-    The first run reads one file per batch and is stopped after
+    The first run reads one chunk per batch and is stopped after
     ``stop_after`` batches; the second run resumes from the same checkpoint
     and reads the rest.
     """
     target = target or S.work_dir(spark, "restart_hourly_sales")
-    replay = stage_log(spark, folder, files, os.path.join(target, "replay"))
+    parts = R.replay_parts(read_table(spark, folder, "order_log"), chunks)
+    replay = stage_log(spark, folder, chunks, os.path.join(target, "replay"), parts)
     checkpoint = os.path.join(target, "checkpoint")
-    first = log_stream(spark, replay, staged=True, max_files_per_trigger=1)
+    first = log_stream(spark, replay, staged=True, max_files_per_trigger=parts)
     R.run_then_stop(lambda: start_live_sales(first, target, checkpoint, available_now=False), stop_after)
-    second = log_stream(spark, replay, staged=True, max_files_per_trigger=1)
+    second = log_stream(spark, replay, staged=True, max_files_per_trigger=parts)
     R.run_available(lambda: start_live_sales(second, target, checkpoint))
     return sales_table(spark, target)
 

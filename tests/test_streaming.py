@@ -51,7 +51,7 @@ def _sales_bounds(folder):
 
 
 def test_restart_stays_within_bounds(spark, small):
-    got = {r.row_key: r.sum_amount for r in SO.restart_hourly_sales(spark, small, files=6, stop_after=2).collect()}
+    got = {r.row_key: r.sum_amount for r in SO.restart_hourly_sales(spark, small, chunks=6, stop_after=2).collect()}
     lower, upper = _sales_bounds(small)
     assert set(lower) <= set(got) <= set(upper)
     for key, value in got.items():
@@ -167,3 +167,17 @@ def test_stream_waits_for_its_batch_interval(spark, small, tmp_path):
     query = R.run_then_stop(lambda: SO.start_read_topic(
         stream, str(tmp_path / "out"), str(tmp_path / "checkpoint"), available_now=False, every="1 hour"), 2, timeout_s=8)
     assert len(query.recentProgress) <= 1
+
+
+def test_replay_keeps_every_row_in_order(spark, tmp_path):
+    table = spark.range(1000).selectExpr("id", "IF(id % 10 = 0, NULL, timestamp_seconds(1709251200 + id * 7 % 1000)) AS at")
+    replay = R.stage_replay(table, str(tmp_path / "replay"), "at", 4, parts=3)
+    stream = read_stream_folder(spark, replay, "id LONG, at TIMESTAMP", max_files_per_trigger=3)
+    writer = stream.writeStream.foreachBatch(R.batch_sink(str(tmp_path / "out"))) \
+        .option("checkpointLocation", str(tmp_path / "checkpoint"))
+    R.run_available(lambda: R.start(writer, available_now=True))
+    got = R.read_batches(spark, str(tmp_path / "out"))
+    assert rows(got, "id", "at") == rows(table, "id", "at")
+    spans = got.groupBy("batch_id").agg(F.min("at").alias("low"), F.max("at").alias("high")).orderBy("batch_id").collect()
+    assert len(spans) == 4 and all(a.high < b.low for a, b in zip(spans, spans[1:]))
+    assert got.where("at IS NULL").select("batch_id").distinct().count() == 1
