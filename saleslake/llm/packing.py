@@ -124,14 +124,16 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048) -
     The tokenizer file must be at the same path on every executor.
     """
     shares = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(shares))
+    # Dealt by row number, so that equal pieces are spread over the shares too.
+    share = F.pmod(F.monotonically_increasing_id() + F.spark_partition_id(), F.lit(shares))
     pieces = stored(token_pieces(docs, tokenizer_path, capacity).withColumn("share", share), "pieces")
     # Pieces of one length are ranked in shares: within each, then by the sizes of the shares before it.
     counts = stored(pieces.groupBy("length", "share").agg(F.count("*").alias("n")), "lengths")
     earlier = Window.partitionBy("length").orderBy("share").rowsBetween(Window.unboundedPreceding, -1)
     bases = counts.select("length", "share", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
     within = Window.partitionBy("length", "share").orderBy("doc_id", "piece", "ids_crc32")
-    ranked = pieces.withColumn("place", F.row_number().over(within)).join(bases, ["length", "share"]).select(
+    # The pieces are already dealt and sorted by these keys; the bases grow with the shares and are never broadcast.
+    ranked = pieces.withColumn("place", F.row_number().over(within)).join(bases.hint("merge"), ["length", "share"]).select(
         "doc_id", "piece", "start", "length", "ids_crc32", (F.col("base") + F.col("place") - 1).alias("rank"))
     totals = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     return ranked.mapInArrow(_place(best_fit_plan(totals, capacity)), PLACED_SCHEMA)

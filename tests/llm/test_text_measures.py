@@ -125,6 +125,14 @@ def test_packing_is_a_tight_exact_round_trip(documents, odd_texts):
     assert len(sequences) <= 1.02 * sum(map(len, ids.values())) / capacity + 1
 
 
+def test_equal_rows_without_an_id_fill_places_of_their_own(spark):
+    rows = spark.range(0, 500, 1, 5).selectExpr("CAST(NULL AS BIGINT) AS doc_id", "'one and the same text' AS text")
+    pieces = pack_documents(rows, tokenizer_file("word_bpe_49k.json"), 64).collect()
+    per_sequence = 64 // pieces[0].length
+    places = {(p.sequence_id, p.offset) for p in pieces}
+    assert len(places) == 500 and len({p.sequence_id for p in pieces}) == -(-500 // per_sequence)
+
+
 def test_best_fit_plan_places_every_rank_once():
     counts = {7: 5, 5: 3, 3: 10, 1: 4, 10: 2}
     runs = best_fit_plan(counts, 10)
