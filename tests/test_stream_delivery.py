@@ -33,6 +33,21 @@ def test_tables_stored_as_folders(spark, small, tmp_path):
     assert sorted(map(tuple, rejected.collect())) == sorted(map(tuple, expected.collect()))
 
 
+def test_rows_of_one_large_batch_are_read_by_several_tasks(spark, tmp_path):
+    target = str(tmp_path / "out")
+    for _ in range(2):
+        R.write_batch(spark.range(0, 4000, numPartitions=4), target, 0)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Joins as for a table whose estimated size is above the limit.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for rows in (R.read_batches(spark, target), R.read_batch(spark, target, 0)):
+            tasks = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+            assert sum(tasks) == 4000 and max(tasks) < 4000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_records_far_behind_and_late_copies(spark, tmp_path):
     log = make_log(spark, ["{}"] * 10, NOON_MS)
     behind = make_log(spark, ["{}"] * 10, NOON_MS - 4 * 3600_000, partition=1)
