@@ -48,6 +48,11 @@ def test_rows_of_one_large_batch_are_read_by_several_tasks(spark, tmp_path):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
+def test_a_chunk_of_a_large_replay_has_files_for_many_tasks(spark):
+    assert R.replay_parts(spark.range(6_000_000), 4) >= 12
+    assert R.replay_parts(spark.range(10), 4) == 1
+
+
 def test_records_far_behind_and_late_copies(spark, tmp_path):
     log = make_log(spark, ["{}"] * 10, NOON_MS)
     behind = make_log(spark, ["{}"] * 10, NOON_MS - 4 * 3600_000, partition=1)
