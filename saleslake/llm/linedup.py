@@ -15,7 +15,6 @@ each. Only hashes of lines, stretches and shingles are stored and moved.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -111,8 +110,8 @@ def _in_texts(rows: DataFrame, least: int, *key: str) -> DataFrame:
     return rows.select(*key, "copy").distinct().groupBy(*key).agg(F.count("*").alias("n")).where(F.col("n") >= least).select(*key)
 
 
-def drop_recurring_lines(docs: DataFrame, least: int = 5, share: float = 1 / 20_000) -> DataFrame:
-    """``docs`` without the lines whose template is in at least ``least`` documents and ``share`` of all.
+def drop_recurring_lines(docs: DataFrame, least: int = 5) -> DataFrame:
+    """``docs`` without the lines whose template is in at least ``least`` documents, however many there are in all.
 
     Reads doc_id and text. Returns all rows and columns, with those lines taken
     out of text. A document may lose all its lines and keep an empty text. Null
@@ -121,7 +120,7 @@ def drop_recurring_lines(docs: DataFrame, least: int = 5, share: float = 1 / 20_
     """
     text = F.col("text").cast("string")
     texts = docs.select(text.alias("text"))
-    dropped = stored(recurring_lines(texts, max(least, math.ceil(share * docs.count()))), "recurring")
+    dropped = stored(recurring_lines(texts, least), "recurring")
     own = texts.select(F.xxhash64("text").alias("copy"), F.explode(F.array_distinct(F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line)))).alias("line"))
     by_text = own.join(dropped, "line").groupBy("copy").agg(F.collect_set("line").alias("lines"))
     left = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("lines", F.xxhash64(line)))

@@ -132,6 +132,15 @@ def test_near_copies_keep_their_lines(documents, lines):
     assert got == {*copies, *(p.split("\n")[0] for p in pages)}
 
 
+def test_lines_recur_alike_in_small_and_large_corpora(documents):
+    # Made-up pages that share a notice, alone and among many documents without text.
+    pages = documents([f"{w} news of today\nAll rights reserved by page {k}" for k, w in enumerate("ant bee cat dog elk".split())])
+    empty = pages.sparkSession.range(10, 100_110).withColumnRenamed("id", "doc_id")
+    for docs in (pages, pages.unionByName(empty, allowMissingColumns=True)):
+        got = drop_recurring_lines(docs, least=5).where("text is not null")
+        assert sorted(r.text for r in got.collect()) == [f"{w} news of today" for w in "ant bee cat dog elk".split()]
+
+
 def test_empty_tables(documents):
     empty = documents([]).limit(0)
     for result in (exact_duplicates(empty), near_duplicates(empty), remove_repeated_passages(empty), drop_recurring_lines(empty)):
