@@ -36,13 +36,3 @@ def odd(data_root):
     if not os.path.isdir(path):
         pytest.skip("no odd tables")
     return path
-
-
-def make_log(spark, values, start_ms=1709280000000, partition=0):
-    """A message log of the given values at consecutive offsets, one second apart."""
-    import datetime as dt
-    rows = [(None, v, "orders_raw", partition, i,
-             dt.datetime.fromtimestamp((start_ms + 1000 * i) / 1000, dt.timezone.utc))
-            for i, v in enumerate(values)]
-    return spark.createDataFrame(rows, "key string, value string, topic string, partition int, "
-                                       "offset bigint, timestamp timestamp")

@@ -7,7 +7,7 @@ from collections import defaultdict
 from decimal import Decimal
 
 import pytest
-from conftest import make_log
+from made_logs import make_log
 from pyspark.sql import functions as F
 
 from saleslake.operators.orders import accepted_orders

@@ -3,7 +3,7 @@ import json
 
 import duckdb
 
-from conftest import make_log
+from made_logs import make_log
 from saleslake.operators import log as L
 from saleslake.sources.tables import read_table
 from saleslake.sources.topic import starting_offsets_json

@@ -5,7 +5,7 @@ import json
 import duckdb
 import pytest
 
-from conftest import make_log
+from made_logs import make_log
 from reference import FIELDS, members, money, reject_reason
 from saleslake.operators import orders as O
 

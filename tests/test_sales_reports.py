@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import duckdb
 import pytest
-from conftest import make_log
+from made_logs import make_log
 from reference import members, money, reject_reason
 
 from saleslake.operators import cells as C

@@ -3,7 +3,7 @@
 import datetime as dt
 import os
 
-from conftest import make_log
+from made_logs import make_log
 from pyspark.sql import functions as F
 
 from saleslake.operators.orders import clean_orders, decode_records, meets_min_amount
