@@ -7,6 +7,7 @@ round is needed.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,29 +43,45 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tolerance: float = 0.002, st
     than ``tolerance`` times the least possible score. As each vertex passes on
     at most 0.85 of a change, every score is then within ``tolerance`` of its
     exact value, relative to that value. ``steps`` such passes make a round.
+    The next one starts from the mean of the round's scores whose weights make
+    the changes cancel out best, which saves about a third of all passes.
     """
     links, sources = _weighted_links(edges, share_links)
-    # The links stay where they are in all rounds; only scores move.
-    links = links.repartition("src", "share").persist()
+    # The links stay where they are in all rounds, a row per source and share; only scores move.
+    links = links.repartition("src", "share").groupBy("src", "share").agg(F.collect_list(F.struct("dst", "weight")).alias("to")).persist()
     start = vertices.select("id").distinct().join(sources, F.col("id") == F.col("src"), "left")
-    scores = written(start.select("id", F.coalesce("shares", F.lit(0)).alias("shares"), F.lit(1.0).alias("score"),
-                                  F.lit(1.0).alias("before")), "scores")
-    least = 1 - DAMPING
+    scores = written(start.select("id", F.coalesce("shares", F.lit(0)).alias("shares"), F.lit(1.0).alias("score")), "scores")
+    least, change, mean_helps = 1 - DAMPING, np.inf, True
     while True:
-        for _ in range(steps):
+        past = []
+        for k in range(steps):
             # Share -1 has no links and keeps the vertex itself. Each pass reads the scores once, so plans grow by one join.
             sent = scores.withColumn("share", F.explode(F.sequence(F.lit(-1), F.col("shares") - 1)))
-            own = F.col("sent.share") < 0
-            passed = sent.alias("sent").join(links.alias("links"), F.expr("sent.id = links.src and sent.share = links.share"), "left")
+            own = F.col("share") < 0
+            passed = sent.join(links.withColumnsRenamed({"src": "id"}), ["id", "share"], "left").select("*", F.explode_outer("to").alias("link"))
+            kept = {"shares": "shares", **{c: c for c in past}, f"score_{k}": "score"}
             scores = passed.select(
-                F.when(own, F.col("id")).otherwise(F.col("dst")).alias("id"), F.when(own, F.col("shares")).alias("shares"),
-                F.when(own, least).otherwise(DAMPING * F.col("score") * F.col("weight")).alias("part"), F.when(own, F.col("score")).alias("before"),
-            ).groupBy("id").agg(F.max("shares").alias("shares"), F.sum("part").alias("score"), F.max("before").alias("before"))
+                F.when(own, F.col("id")).otherwise(F.col("link.dst")).alias("id"),
+                F.when(own, least).otherwise(DAMPING * F.col("score") * F.col("link.weight")).alias("part"),
+                *[F.when(own, F.col(c)).alias(name) for name, c in kept.items()],
+            ).groupBy("id").agg(F.sum("part").alias("score"), *[F.max(name).alias(name) for name in kept])
+            past.append(f"score_{k}")
         scores = written(scores, "scores")
-        moved, total, count = scores.agg(F.max(F.abs(F.col("score") - F.col("before"))), F.sum("score"), F.count("*")).first()
+        after = [*past[1:], "score"]
+        moves = [F.col(b) - F.col(a) for a, b in zip(past, after, strict=True)]
+        moved, total, count, changed, *products = scores.agg(
+            F.max(F.abs(moves[-1])), F.sum("score"), F.count("*"), F.sum(F.abs(moves[-1])), *[F.sum(x * y) for x in moves for y in moves]).first()
         if not count or moved <= tolerance * least:
             links.unpersist()
             return scores.select("id", (F.col("score") * (count / total if count else 1)).alias("rank"))
+        # Passes alone shrink the sum of changes by so much, so they go on alone if a mean ever did worse.
+        mean_helps = mean_helps and changed <= DAMPING ** steps * change
+        change = changed
+        if mean_helps:
+            weights = np.linalg.lstsq(np.reshape(products, (steps, steps)), np.ones(steps), rcond=1e-12)[0]
+            weights /= weights.sum()
+            scores = scores.withColumn("score", sum(float(w) * F.col(c) for w, c in zip(weights, after, strict=True)))
+        scores = scores.select("id", "shares", "score")
 
 
 def _roots(parents: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from saleslake.operators import links as L
 from saleslake.operators.links import connected_components, pagerank
 from saleslake.plans import graph as P
 from saleslake.sources.tables import read_table
@@ -70,6 +71,18 @@ def test_ranks_of_dead_ends_loops_and_a_split_source(spark):
     close(dict(map(tuple, pagerank(vertices, links, share_links=7).collect())), exact_ranks(range(70), edges))
 
 
+def test_ranks_need_few_rounds(spark, monkeypatch):
+    # A made-up graph that takes seven rounds if each starts where the one before ended.
+    draw = random.Random(3)
+    edges = [(draw.randrange(100), draw.randrange(100)) for _ in range(400)]
+    vertices, links = frames(spark, range(100), edges)
+    stored, real = [], L.written
+    monkeypatch.setattr(L, "written", lambda df, purpose: stored.append(purpose) or real(df, purpose))
+    close(dict(map(tuple, pagerank(vertices, links).collect())), exact_ranks(range(100), edges))
+    # The first table holds the start.
+    assert stored.count("scores") - 1 < 7
+
+
 def test_components_of_long_and_shuffled_chains(spark):
     draw = random.Random(8)
     order = draw.sample(range(10_000, 12_000), 2000)
