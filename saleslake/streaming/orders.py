@@ -20,7 +20,7 @@ from saleslake.operators import orders as O
 from saleslake.sources.tables import (CELL_SCHEMA, LOG_SCHEMA, read_stream_folder, read_stream_table,
                                       read_table)
 from saleslake.streaming import runner as R
-from saleslake.streaming.records import first_captures
+from saleslake.streaming.records import batch_without_copies, first_captures, stored_without_copies
 
 # An hour's total stops changing this long after the greatest event time seen.
 SALES_LATENESS_MINUTES = 70
@@ -61,7 +61,7 @@ def start_read_topic(stream: DataFrame, target: str, checkpoint: str, starting:
     if starting == "latest":
         started = R.first_start(stream.sparkSession, checkpoint + "-start")
         rows = rows.where(F.col("timestamp") > F.lit(started))
-    writer = rows.writeStream.foreachBatch(R.batch_sink(target, lambda batch, _: batch.dropDuplicates(O.POSITION))) \
+    writer = rows.writeStream.foreachBatch(R.batch_sink(target, lambda batch, _: batch_without_copies(batch))) \
         .option("checkpointLocation", checkpoint)
     return R.start(writer, available_now, every)
 
@@ -74,7 +74,7 @@ def read_topic(spark: SparkSession, folder: str, starting: str = "earliest",
     R.run_available(lambda: start_read_topic(stream, os.path.join(target, "out"),
                                              os.path.join(target, "checkpoint"), starting))
     out = R.read_batches(spark, os.path.join(target, "out"), LOG_SCHEMA)
-    return out.select("key", "value", "topic", "partition", "offset", "timestamp").dropDuplicates(O.POSITION)
+    return stored_without_copies(out.select("key", "value", "topic", "partition", "offset", "timestamp"))
 
 
 # ---------------------------------------------------------------- cleaning
@@ -89,7 +89,7 @@ def start_clean_orders(stream: DataFrame, cells_folder: str, target: str, checkp
     parsed = O.parse_orders(stream).drop("members")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.drop("key", "value").dropDuplicates(O.POSITION).persist()
+        batch = batch_without_copies(batch.drop("key", "value")).persist()
         spark = batch.sparkSession
         rejected = batch.where(F.col("reject_reason").isNotNull()).select(*O.POSITION, "reject_reason")
         R.write_batch(rejected, os.path.join(target, "quarantine"), batch_id)
@@ -118,7 +118,7 @@ def clean_order_stream(spark: SparkSession, folder: str, target: str | None = No
     R.run_available(lambda: start_clean_orders(stream, folder, target, os.path.join(target, "checkpoint")))
     published = R.read_batches(spark, os.path.join(target, "published"))
     fields = [f for f in ORDER_FIELDS if f not in ("pay_amount", "time")]
-    return published.select(*O.POSITION, *fields, "amount", "event_ts").dropDuplicates(O.POSITION)
+    return stored_without_copies(published.select(*O.POSITION, *fields, "amount", "event_ts"))
 
 
 def order_quarantine(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -128,7 +128,7 @@ def order_quarantine(spark: SparkSession, folder: str, target: str | None = None
     R.run_available(lambda: start_clean_orders(stream, folder, target, os.path.join(target, "checkpoint")))
     rejected = R.read_batches(spark, os.path.join(target, "quarantine"),
                               "topic STRING, partition INT, offset BIGINT, reject_reason STRING")
-    return rejected.select(*O.POSITION, "reject_reason").dropDuplicates(O.POSITION)
+    return stored_without_copies(rejected.select(*O.POSITION, "reject_reason"))
 
 
 # ---------------------------------------------------------------- live sales

@@ -15,7 +15,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from saleslake.operators.orders import POSITION
+
 BLOCK_OFFSETS = 1 << 16
+# Tasks that look for copies, for each task that reads a batch: compressed rows take several times their size when they are sorted.
+TASKS_PER_READER = 4
+# Stored records in which one task looks for copies, on average.
+TASK_RECORDS = 250_000
+
+
+def _one_per_position(records: DataFrame, tasks: int) -> DataFrame:
+    """One row of each (topic, partition, offset), found by ``tasks`` tasks if that is more than Spark's usual number."""
+    usual = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (records.repartition(tasks, *POSITION) if tasks > usual else records).dropDuplicates(POSITION)
+
+
+def batch_without_copies(batch: DataFrame) -> DataFrame:
+    """A micro-batch with one row per position. A larger batch has more tasks, not larger ones."""
+    return _one_per_position(batch, TASKS_PER_READER * batch.rdd.getNumPartitions())
+
+
+def stored_without_copies(records: DataFrame) -> DataFrame:
+    """Stored records with one row per position. More records have more tasks, not larger ones."""
+    return _one_per_position(records, records.count() // TASK_RECORDS)
 
 
 def _unseen(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:

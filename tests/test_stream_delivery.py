@@ -11,6 +11,7 @@ from saleslake.sources.tables import LOG_SCHEMA, read_stream_folder, read_table
 from saleslake.streaming import events as SE
 from saleslake.streaming import log as SL
 from saleslake.streaming import orders as SO
+from saleslake.streaming import records
 from saleslake.streaming import runner as R
 
 NOON_MS = 1709294400000
@@ -48,6 +49,14 @@ def test_rows_of_one_large_batch_are_read_by_several_tasks(spark, tmp_path):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
+def test_copies_in_larger_logs_are_found_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(records, "TASK_RECORDS", 100)
+    log = make_log(spark, ["{}"] * 1000, NOON_MS)
+    twice = log.union(log).repartition(5)
+    for found, least in ((records.stored_without_copies(twice), 20), (records.batch_without_copies(twice), 20)):
+        assert found.count() == 1000 and found.rdd.getNumPartitions() >= least
+
+
 def test_a_chunk_of_a_large_replay_has_files_for_many_tasks(spark):
     assert R.replay_parts(spark.range(6_000_000), 4) >= 12
     assert R.replay_parts(spark.range(10), 4) == 1
