@@ -13,7 +13,7 @@ from saleslake.operators.orders import POSITION
 from saleslake.sources.tables import LEDGER_SCHEMA, read_table
 from saleslake.sinks.files import print_lines
 from saleslake.streaming import runner as R
-from saleslake.streaming.records import first_captures
+from saleslake.streaming.records import batch_without_copies, first_captures, stored_without_copies
 from saleslake.streaming.orders import log_stream
 
 
@@ -31,7 +31,7 @@ def start_committed_reader(stream: DataFrame, target: str, checkpoint: str, echo
     restarted reader continue after the last committed batch.
     """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(POSITION).persist()
+        batch = batch_without_copies(batch).persist()
         if echo:
             print_lines(batch.select(_console_line().alias("line")))
         R.write_batch(batch.select(*POSITION), os.path.join(target, "positions"), batch_id)
@@ -51,7 +51,7 @@ def committed_log_reader(spark: SparkSession, folder: str, target: str | None =
     stream = log_stream(spark, folder)
     R.run_available(lambda: start_committed_reader(stream, target, os.path.join(target, "checkpoint"), echo))
     read = R.read_batches(spark, os.path.join(target, "positions"), "topic STRING, partition INT, offset BIGINT")
-    return read.select(*POSITION).distinct().groupBy("topic", "partition").agg(
+    return stored_without_copies(read.select(*POSITION)).groupBy("topic", "partition").agg(
         (F.max("offset") + 1).alias("committed_offset"), F.count("*").alias("records"))
 
 
@@ -76,7 +76,7 @@ def start_ledger_reader(stream: DataFrame, ledger: DataFrame, target: str, check
     selected = joined.where(keep).drop("_saved")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(POSITION).persist()
+        batch = batch_without_copies(batch).persist()
         count = batch.count()
         if count:
             if echo:
